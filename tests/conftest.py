@@ -51,7 +51,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
     return v
 
 
