@@ -71,3 +71,14 @@ def hour_end_label(ts) -> Column:
     ts = col(ts)
     floor = F.date_trunc("hour", ts).cast("timestamp_ntz")
     return F.when(floor == ts, ts).otherwise(floor + F.expr("INTERVAL 1 HOUR"))
+
+
+def quote(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def finite_sql(name: str) -> str:
+    """SQL text of ``finite``: the value when it is a finite number, else NULL."""
+    q = quote(name)
+    return f"CASE WHEN isnan({q}) OR abs({q}) = double('Infinity') THEN NULL ELSE {q} END"
