@@ -47,20 +47,74 @@ def forecast_lead(weather: DataFrame, source: str | None = None) -> DataFrame:
                            F.hour("available").alias(f"{prefix}available_hour"))
 
 
+def cell_sets(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct nearby-cell sets: ``(group_id, set_id)`` and ``(set_id, grid_id)``.
+
+    Groups of one plant area often share their cells, and groups sharing a
+    set have identical statistics, so they are computed once per set. The set
+    id is the smallest group id holding that set. Both results are the size of
+    the group-to-cell dimension.
+    """
+    per_group = (cells.select("group_id", "grid_id").distinct()
+                 .groupBy("group_id").agg(F.array_sort(F.collect_set("grid_id")).alias("cell_set")))
+    ids = per_group.groupBy("cell_set").agg(F.min("group_id").alias("set_id"))
+    group_set = per_group.join(ids, "cell_set").select("group_id", "set_id")
+    members = ids.select("set_id", F.explode("cell_set").alias("grid_id"))
+    return group_set, members
+
+
+def nearby_stats_long(weather: DataFrame, cells: DataFrame, measures: list[str]) -> DataFrame:
+    """Per (group, hour, measure): mean, sample std, min and max of finite values over the group's cells.
+
+    Statistics are computed once per distinct cell set and then given to each
+    group holding that set. The measures are unpivoted to narrow
+    ``(set, hour, measure index, value)`` rows so that the aggregate has four
+    functions and stays in whole-stage codegen, whatever the number of
+    measures; partial aggregation runs before the shuffle. ``cells`` maps
+    ``group_id`` to ``grid_id`` (many-to-many, a small dimension). Statistics
+    that come out missing become 0. Returns ``measure_index`` (position in
+    ``measures``).
+    """
+    group_set, members = cell_sets(cells)
+    joined = weather.join(members, "grid_id")
+    values = ", ".join(f"named_struct('i', {i}, 'v', {finite_sql(m)})" for i, m in enumerate(measures))
+    long = joined.selectExpr("set_id", "forecast_kst_dtm", f"inline(array({values}))")
+    stats = long.groupBy("set_id", "forecast_kst_dtm", F.col("i").alias("measure_index")).agg(
+        F.coalesce(F.avg("v"), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.stddev_samp("v"), F.lit(0.0)).alias("std"),
+        F.coalesce(F.min("v"), F.lit(0.0)).alias("min"),
+        F.coalesce(F.max("v"), F.lit(0.0)).alias("max"))
+    return stats.join(group_set, "set_id").drop("set_id")
+
+
+def named_measure(stats: DataFrame, measures: list[str]) -> DataFrame:
+    """Replace ``measure_index`` by the measure name."""
+    names = F.array(*[F.lit(m) for m in measures])
+    return stats.select("group_id", "forecast_kst_dtm",
+                        F.element_at(names, F.col("measure_index") + 1).alias("measure"), *STATS)
+
+
 def nearby_stats(weather: DataFrame, cells: DataFrame, measures: list[str], prefix: str = "") -> DataFrame:
-    """Wide per (group, hour) statistics over the group's cells; one column per measure and statistic.
+    """Wide per (group, hour) statistics: one ``{prefix}{measure}_{stat}`` column per measure and statistic.
 
-    ``cells`` maps ``group_id`` to ``grid_id`` (many-to-many, a small
-    dimension). One partial/final aggregate computes every statistic.
+    The long statistics of one (cell set, hour) are gathered into an array
+    sorted by measure (bounded by the number of measures), spread into columns
+    with a single projection, and only then given to each group of the set.
     """
-    joined = weather.join(cells.select("group_id", "grid_id").distinct(), "grid_id")
-    aggs = []
-    for m in measures:
-        v = finite_sql(m)
-        for stat, fn in (("mean", "avg"), ("std", "stddev_samp"), ("min", "min"), ("max", "max")):
-            aggs.append(f"coalesce({fn}({v}), 0D) AS {quote(prefix + m + '_' + stat)}")
-    sql = f"SELECT group_id, forecast_kst_dtm, {', '.join(aggs)} FROM {{rows}} GROUP BY group_id, forecast_kst_dtm"
-    return weather.sparkSession.sql(sql, rows=joined)
+    group_set, members = cell_sets(cells)
+    joined = weather.join(members, "grid_id")
+    values = ", ".join(f"named_struct('i', {i}, 'v', {finite_sql(m)})" for i, m in enumerate(measures))
+    long = joined.selectExpr("set_id", "forecast_kst_dtm", f"inline(array({values}))")
+    stats = long.groupBy("set_id", "forecast_kst_dtm", "i").agg(
+        F.coalesce(F.avg("v"), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.stddev_samp("v"), F.lit(0.0)).alias("std"),
+        F.coalesce(F.min("v"), F.lit(0.0)).alias("min"),
+        F.coalesce(F.max("v"), F.lit(0.0)).alias("max"))
+    per_hour = stats.groupBy("set_id", "forecast_kst_dtm").agg(
+        F.array_sort(F.collect_list(F.struct("i", *STATS))).alias("_s"))
+    cols = [F.col("_s")[i][s].alias(prefix + m + "_" + s) for i, m in enumerate(measures) for s in STATS]
+    wide = per_hour.select("set_id", "forecast_kst_dtm", *cols)
+    return group_set.join(wide, "set_id").drop("set_id")
 
 
 def stats_to_long(wide: DataFrame, measures: list[str], prefix: str = "") -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.calendar import calendar_parts, cyclic_parts
 from gustline.functions.expressions import finite
-from gustline.functions.weather import WIND_PAIRS, air_density, measure_columns, wind_vector
+from gustline.functions import weather as wx
+from gustline.functions.weather import WIND_PAIRS, measure_columns, wind_vector
 from gustline.operators import features as ft
 from gustline.plans.common import DEFAULT_CUT, ts_lit
 from gustline.sources.tables import TIME_COLUMN, WEATHER_SOURCES, Tables
@@ -37,10 +38,10 @@ def weather_ingest(spark: SparkSession, data_dir: str, source: str = "ldaps",
     return clean
 
 
-def air_density_job(spark: SparkSession, data_dir: str, source: str = "ldaps") -> DataFrame:
+def air_density(spark: SparkSession, data_dir: str, source: str = "ldaps") -> DataFrame:
     """Air density proxy per forecast row (repeats stay)."""
     raw = Tables(spark, data_dir).weather(source)
-    dens = air_density(raw)
+    dens = wx.air_density(raw)
     dens = dens if dens is not None else F.lit(None).cast("double")
     return raw.select("forecast_kst_dtm", "grid_id", dens.alias("air_density"))
 
@@ -69,8 +70,7 @@ def nearby_grid_stats(spark: SparkSession, data_dir: str, source: str = "ldaps")
     t = Tables(spark, data_dir)
     clean, _ = resolve_weather(t.weather(source))
     measures = measure_columns(clean)
-    wide = ft.nearby_stats(clean, _cells(t, source), measures)
-    return ft.stats_to_long(wide, measures)
+    return ft.named_measure(ft.nearby_stats_long(clean, _cells(t, source), measures), measures)
 
 
 def grid_pivot(spark: SparkSession, data_dir: str, source: str = "ldaps") -> DataFrame:
@@ -249,4 +249,153 @@ def feature_store_resume(spark: SparkSession, data_dir: str, store: str | None =
     return spark.read.parquet(store)
 
 
-WEATHER_SQL = {}
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# measure columns are whatever numeric columns the table has besides its keys.
+_KEYS = "forecast_kst_dtm, data_available_kst_dtm, grid_id, latitude, longitude"
+_FINITE_MEASURES = f"CASE WHEN isfinite(COLUMNS(* EXCLUDE ({_KEYS}))) THEN COLUMNS(* EXCLUDE ({_KEYS})) END"
+
+WEATHER_INGEST_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ldaps_forecasts),
+m AS (SELECT *, max(data_available_kst_dtm) OVER (PARTITION BY forecast_kst_dtm, grid_id) AS _mx FROM d),
+l AS (SELECT * EXCLUDE (_mx), count(*) OVER (PARTITION BY forecast_kst_dtm, grid_id) AS _n
+      FROM m WHERE data_available_kst_dtm = _mx)
+SELECT {_KEYS},
+       CASE WHEN isfinite(COLUMNS(* EXCLUDE ({_KEYS}, _n))) THEN COLUMNS(* EXCLUDE ({_KEYS}, _n)) END
+FROM l WHERE _n = 1
+"""
+
+NEARBY_GRID_STATS_SQL = f"""
+WITH long AS (
+  UNPIVOT (SELECT forecast_kst_dtm, grid_id, COLUMNS(* EXCLUDE ({_KEYS})) FROM ({WEATHER_INGEST_SQL}))
+  ON COLUMNS(* EXCLUDE (forecast_kst_dtm, grid_id)) INTO NAME measure VALUE value),
+cells AS (SELECT DISTINCT group_id, grid_id FROM group_cells WHERE source = 'ldaps'),
+hours AS (SELECT DISTINCT c.group_id, w.forecast_kst_dtm FROM ({WEATHER_INGEST_SQL}) w JOIN cells c USING (grid_id)),
+measures AS (SELECT DISTINCT measure FROM (
+  UNPIVOT (SELECT COLUMNS(* EXCLUDE ({_KEYS})) FROM ldaps_forecasts LIMIT 1)
+  ON COLUMNS(*) INTO NAME measure VALUE value) UNION SELECT DISTINCT measure FROM long),
+s AS (SELECT c.group_id, l.forecast_kst_dtm, l.measure, avg(l.value) AS mean, stddev_samp(l.value) AS std,
+             min(l.value) AS min, max(l.value) AS max
+      FROM long l JOIN cells c USING (grid_id) WHERE isfinite(l.value) GROUP BY ALL)
+SELECT h.group_id, h.forecast_kst_dtm, m.measure, coalesce(s.mean, 0) AS mean, coalesce(s.std, 0) AS std,
+       coalesce(s.min, 0) AS min, coalesce(s.max, 0) AS max
+FROM hours h CROSS JOIN measures m LEFT JOIN s USING (group_id, forecast_kst_dtm, measure)
+"""
+
+FORECAST_LEAD_SQL = """
+SELECT forecast_kst_dtm, date_diff('second', min(data_available_kst_dtm), forecast_kst_dtm) / 3600.0 AS lead_hours,
+       hour(min(data_available_kst_dtm))::INTEGER AS available_hour
+FROM ldaps_forecasts GROUP BY forecast_kst_dtm
+"""
+
+MEASURE_CATALOG_SQL = f"""
+SELECT 'ldaps' AS source, measure, count(CASE WHEN isfinite(value) THEN 1 END) AS non_null_rows
+FROM (UNPIVOT (SELECT COLUMNS(* EXCLUDE ({_KEYS})) FROM ldaps_forecasts)
+      ON COLUMNS(*) INTO NAME measure VALUE value) GROUP BY measure
+UNION ALL
+SELECT 'gfs' AS source, measure, count(CASE WHEN isfinite(value) THEN 1 END) AS non_null_rows
+FROM (UNPIVOT (SELECT COLUMNS(* EXCLUDE ({_KEYS})) FROM gfs_forecasts)
+      ON COLUMNS(*) INTO NAME measure VALUE value) GROUP BY measure
+"""
+
+_TEMPLATE_HOURS = "(SELECT DISTINCT forecast_kst_dtm FROM forecast_template)"
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT forecast_kst_dtm, year(forecast_kst_dtm)::INTEGER AS year, month(forecast_kst_dtm)::INTEGER AS month,
+       day(forecast_kst_dtm)::INTEGER AS day, hour(forecast_kst_dtm)::INTEGER AS hour,
+       (isodow(forecast_kst_dtm) - 1)::INTEGER AS dayofweek, dayofyear(forecast_kst_dtm)::INTEGER AS dayofyear,
+       CASE WHEN isodow(forecast_kst_dtm) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM {_TEMPLATE_HOURS}
+"""
+
+CYCLIC_FEATURES_SQL = f"""
+SELECT forecast_kst_dtm,
+       sin(2 * pi() * month(forecast_kst_dtm) / 12) AS month_sin, cos(2 * pi() * month(forecast_kst_dtm) / 12) AS month_cos,
+       sin(2 * pi() * hour(forecast_kst_dtm) / 24) AS hour_sin, cos(2 * pi() * hour(forecast_kst_dtm) / 24) AS hour_cos,
+       sin(2 * pi() * (isodow(forecast_kst_dtm) - 1) / 7) AS dayofweek_sin,
+       cos(2 * pi() * (isodow(forecast_kst_dtm) - 1) / 7) AS dayofweek_cos,
+       sin(2 * pi() * dayofyear(forecast_kst_dtm) / 366) AS dayofyear_sin,
+       cos(2 * pi() * dayofyear(forecast_kst_dtm) / 366) AS dayofyear_cos
+FROM {_TEMPLATE_HOURS}
+"""
+
+AIR_DENSITY_SQL = """
+SELECT forecast_kst_dtm, grid_id,
+       CASE WHEN isfinite(surface_0_sp) AND isfinite(heightAboveGround_2_t) AND heightAboveGround_2_t <> 0
+            THEN surface_0_sp / heightAboveGround_2_t END AS air_density
+FROM ldaps_forecasts
+"""
+
+_PAIRS_SQL = ", ".join(
+    f"('{name}', CASE WHEN isfinite({u}) THEN {u} END, CASE WHEN isfinite({v}) THEN {v} END)"
+    for u, v, name in WIND_PAIRS["ldaps"])
+
+WIND_VECTOR_FEATURES_SQL = f"""
+WITH p AS (
+  SELECT forecast_kst_dtm, grid_id, unnest([{_PAIRS_SQL}]) AS t FROM ldaps_forecasts),
+s AS (SELECT forecast_kst_dtm, grid_id, t[1] AS pair, sqrt(t[2] * t[2] + t[3] * t[3]) AS speed,
+             t[2] AS u, t[3] AS v FROM p)
+SELECT forecast_kst_dtm, grid_id, pair, speed, speed * speed AS speed_sq, speed * speed * speed AS speed_cube,
+       CASE WHEN speed > 0 THEN u / speed ELSE 0 END AS u_unit,
+       CASE WHEN speed > 0 THEN v / speed ELSE 0 END AS v_unit
+FROM s
+"""
+
+_LONG_RAW = f"""(SELECT forecast_kst_dtm, grid_id, measure, CASE WHEN isfinite(value) THEN value END AS value
+  FROM (UNPIVOT (SELECT forecast_kst_dtm, grid_id, coalesce(COLUMNS(* EXCLUDE ({_KEYS})), 'NaN'::DOUBLE)
+                 FROM ldaps_forecasts)
+        ON COLUMNS(* EXCLUDE (forecast_kst_dtm, grid_id)) INTO NAME measure VALUE value))"""
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH l AS {_LONG_RAW},
+m AS (SELECT grid_id, measure, median(value) AS med FROM l
+      WHERE forecast_kst_dtm < TIMESTAMP '2024-01-01 01:00:00' AND value IS NOT NULL GROUP BY ALL)
+SELECT l.forecast_kst_dtm, l.grid_id, l.measure, coalesce(l.value, m.med) AS value,
+       CASE WHEN l.value IS NULL THEN 1 ELSE 0 END AS imputed
+FROM l LEFT JOIN m USING (grid_id, measure)
+"""
+
+STANDARDIZE_MEASURES_SQL = f"""
+WITH l AS {_LONG_RAW},
+m AS (SELECT grid_id, measure, avg(value) AS mu, stddev_pop(value) AS sd FROM l
+      WHERE forecast_kst_dtm < TIMESTAMP '2024-01-01 01:00:00' AND value IS NOT NULL GROUP BY ALL)
+SELECT l.forecast_kst_dtm, l.grid_id, l.measure,
+       (l.value - m.mu) / CASE WHEN m.sd = 0 THEN 1 ELSE m.sd END AS z
+FROM l LEFT JOIN m USING (grid_id, measure)
+"""
+
+IMPUTE_MEDIAN_COUNTS_SQL = f"""
+SELECT grid_id, measure, count(*) AS n FROM {_LONG_RAW}
+WHERE forecast_kst_dtm < TIMESTAMP '2024-01-01 01:00:00' AND value IS NOT NULL GROUP BY ALL
+"""
+
+FORECAST_ISSUE_LATENCY_SQL = """
+WITH w AS (SELECT 'ldaps' AS source, forecast_kst_dtm, grid_id, data_available_kst_dtm FROM ldaps_forecasts
+           UNION ALL
+           SELECT 'gfs', forecast_kst_dtm, grid_id, data_available_kst_dtm FROM gfs_forecasts),
+d AS (SELECT source, CAST(forecast_kst_dtm - INTERVAL 1 HOUR AS DATE) AS forecast_day,
+             count(DISTINCT (forecast_kst_dtm, grid_id)) AS cell_hours, count(DISTINCT grid_id) AS cells,
+             min(data_available_kst_dtm) AS first_available, max(data_available_kst_dtm) AS last_available
+      FROM w GROUP BY ALL)
+SELECT *, last_available > CAST(forecast_day - INTERVAL 1 DAY AS TIMESTAMP) + INTERVAL 13 HOUR AS late FROM d
+"""
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, "
+    f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{name}')::INTEGER AS columns, "
+    f"min({TIME_COLUMN[name]}) AS first_ts, max({TIME_COLUMN[name]}) AS last_ts FROM {name}"
+    for name in PROFILED_TABLES)
+
+WEATHER_SQL = {
+    "weather_ingest": WEATHER_INGEST_SQL,
+    "nearby_grid_stats": NEARBY_GRID_STATS_SQL,
+    "forecast_lead": FORECAST_LEAD_SQL,
+    "measure_catalog": MEASURE_CATALOG_SQL,
+    "calendar_features": CALENDAR_FEATURES_SQL,
+    "cyclic_features": CYCLIC_FEATURES_SQL,
+    "air_density": AIR_DENSITY_SQL,
+    "wind_vector_features": WIND_VECTOR_FEATURES_SQL,
+    "impute_median": IMPUTE_MEDIAN_SQL,
+    "standardize_measures": STANDARDIZE_MEASURES_SQL,
+    "forecast_issue_latency": FORECAST_ISSUE_LATENCY_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+}
