@@ -14,7 +14,7 @@ from gustline.plans.common import (
     default_tuned_group,
     require_group,
 )
-from gustline.plans.scoring import scored_version
+from gustline.plans.scoring import SCORED_SQL, scored_version
 from gustline.sources.tables import Tables
 
 # The correction applied when none is given: the published best global
@@ -216,4 +216,57 @@ SELECT f.group_id, f.forecast_kst_dtm,
 FROM f JOIN metering_groups m USING (group_id)
 """
 
-CALIBRATION_SQL = {"apply_calibration": APPLY_CALIBRATION_SQL}
+_SWEEP_BASE_SQL = f"""
+WITH v AS (SELECT * FROM ({SCORED_SQL}) WHERE seed = 42 AND iteration = 600
+           AND forecast_kst_dtm >= TIMESTAMP '2024-01-01 01:00:00'),
+tuned AS (SELECT group_id AS gid FROM metering_groups ORDER BY capacity_kwh DESC, group_id LIMIT 1),
+m AS (SELECT group_id, avg(e) AS nmae,
+             sum(CASE WHEN eligible THEN actual * price END) / sum(CASE WHEN eligible THEN actual * 4 END) AS ficr
+      FROM v GROUP BY group_id),
+fleet AS (SELECT count(*) AS n,
+                 sum(m.nmae) FILTER (WHERE g.group_id <> (SELECT gid FROM tuned)) AS other_nmae,
+                 sum(m.ficr) FILTER (WHERE g.group_id <> (SELECT gid FROM tuned)) AS other_ficr,
+                 count(*) FILTER (WHERE g.group_id <> (SELECT gid FROM tuned)
+                                  AND (m.nmae IS NULL OR m.ficr IS NULL)) AS incomplete
+          FROM metering_groups g LEFT JOIN m USING (group_id)),
+r AS (SELECT prediction_kwh AS f, actual, capacity_kwh AS cap FROM v
+      WHERE eligible AND group_id = (SELECT gid FROM tuned)),
+grid AS (SELECT round(0.85 + i * 0.005, 6)::DOUBLE AS scale, round(-2000 + j * 50.0, 6)::DOUBLE AS bias
+         FROM range(71) a(i), range(81) b(j)),
+c AS (SELECT scale, bias, actual, cap, least(greatest(f * scale + bias, 0), cap) AS p FROM r, grid),
+k AS (SELECT scale, bias, avg(abs(p - actual) / cap) AS g_nmae,
+             sum(actual * CASE WHEN abs(p - actual) / cap <= 0.06 THEN 4
+                               WHEN abs(p - actual) / cap <= 0.08 THEN 3 ELSE 0 END) / sum(actual * 4) AS g_ficr,
+             avg((abs(p - actual) / cap <= 0.06)::DOUBLE) AS g_within_6pct,
+             avg((abs(p - actual) / cap <= 0.08)::DOUBLE) AS g_within_8pct,
+             avg((p - actual) / cap) AS g_signed_bias, avg(abs(p - actual)) AS g_mae_kwh
+      FROM c GROUP BY scale, bias),
+sweep AS (
+  SELECT scale, bias,
+         CASE WHEN incomplete = 0 THEN 0.5 * (1 - (coalesce(other_nmae, 0) + g_nmae) / n)
+                                       + 0.5 * ((coalesce(other_ficr, 0) + g_ficr) / n) END AS score,
+         CASE WHEN incomplete = 0 THEN 1 - (coalesce(other_nmae, 0) + g_nmae) / n END AS one_minus_nmae,
+         CASE WHEN incomplete = 0 THEN (coalesce(other_ficr, 0) + g_ficr) / n END AS ficr,
+         g_nmae, g_ficr, g_within_6pct, g_within_8pct, g_signed_bias, g_mae_kwh
+  FROM k, fleet)
+"""
+
+CALIBRATION_SWEEP_SQL = _SWEEP_BASE_SQL + "SELECT * FROM sweep"
+
+TOP_CALIBRATIONS_SQL = _SWEEP_BASE_SQL + """
+SELECT (row_number() OVER (ORDER BY round(score, 12) DESC NULLS LAST, scale, bias))::INTEGER AS rank,
+       scale, bias, score, one_minus_nmae, ficr
+FROM sweep QUALIFY rank <= 30
+"""
+
+GLOBAL_CALIBRATION_TUNING_SQL = _SWEEP_BASE_SQL + """
+SELECT (SELECT gid FROM tuned) AS group_id, scale, bias, score, one_minus_nmae, ficr, g_nmae, g_ficr
+FROM sweep ORDER BY round(score, 12) DESC NULLS LAST, scale, bias LIMIT 1
+"""
+
+CALIBRATION_SQL = {
+    "apply_calibration": APPLY_CALIBRATION_SQL,
+    "calibration_sweep": CALIBRATION_SWEEP_SQL,
+    "top_calibrations": TOP_CALIBRATIONS_SQL,
+    "global_calibration_tuning": GLOBAL_CALIBRATION_TUNING_SQL,
+}

@@ -95,3 +95,10 @@ def test_calibration_delta_before_matches_scoring(spark):
     delta = {r["metric"]: r for r in jobs.calibration_delta(spark, d).collect()}
     overall = require_fleet_score(forecast_scoring_run(spark, d)).first()
     assert delta["score"]["before"] == pytest.approx(overall["score"], abs=1e-12)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["calibration_sweep", "top_calibrations", "global_calibration_tuning"])
+def test_global_search_matches_sql(spark, name, sf):
+    d = sf_dir(sf)
+    assert_same(getattr(calibration, name)(spark, d), duck(d), calibration.CALIBRATION_SQL[name])
