@@ -101,4 +101,4 @@ def test_calibration_delta_before_matches_scoring(spark):
 @pytest.mark.parametrize("name", ["calibration_sweep", "top_calibrations", "global_calibration_tuning"])
 def test_global_search_matches_sql(spark, name, sf):
     d = sf_dir(sf)
-    assert_same(getattr(calibration, name)(spark, d), duck(d), calibration.CALIBRATION_SQL[name])
+    assert_same(getattr(jobs, name)(spark, d), duck(d), jobs.CALIBRATION_SQL[name])
