@@ -161,6 +161,21 @@ def daily_means(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     return days.join(daily, ["group_id", "day"], "left").select("group_id", "day", "mean_actual", "mean_forecast")
 
 
+def hourly_error_profile(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                         iteration: int = DEFAULT_ITERATION, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Settlement metrics and signed bias per group and hour of day over the holdout.
+
+    A forecast that is systematically high at night or low at the afternoon
+    peak shows up here before it shows up in the yearly score; the hour is
+    taken from the stamp itself (the hour ending at that time).
+    """
+    t = Tables(spark, data_dir)
+    rows = scored_version(t, seed, iteration, cut).withColumn("hour", F.hour("forecast_kst_dtm"))
+    out = rows.groupBy("group_id", "hour").agg(*st.metric_aggregates(with_bias=True))
+    return out.select("group_id", "hour", "evaluated_rows", "nmae", "ficr", "within_6pct", "within_8pct",
+                      "signed_bias", "mae_kwh")
+
+
 # Histogram layout: (kind, lower edge, upper edge, bins).
 HISTOGRAM_BINS = (("signed", -0.35, 0.35, 79), ("absolute", 0.0, 0.35, 69))
 
@@ -261,6 +276,15 @@ r AS (SELECT group_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY
 SELECT r.group_id, r.day, d.mean_actual, d.mean_forecast FROM r LEFT JOIN d USING (group_id, day)
 """
 
+HOURLY_ERROR_PROFILE_SQL = f"""
+WITH s AS ({SCORED_SQL})
+SELECT group_id, hour(forecast_kst_dtm)::INTEGER AS hour, {METRICS_SELECT},
+       avg(CASE WHEN eligible THEN (prediction_kwh - actual) / capacity_kwh END) AS signed_bias,
+       avg(CASE WHEN eligible THEN abs(prediction_kwh - actual) END) AS mae_kwh
+FROM s WHERE seed = 42 AND iteration = 600 AND forecast_kst_dtm >= TIMESTAMP '2024-01-01 01:00:00'
+GROUP BY ALL
+"""
+
 SCORING_SQL = {
     "forecast_scoring_run": FORECAST_SCORING_RUN_SQL,
     "settlement_rows": SETTLEMENT_ROWS_SQL,
@@ -268,4 +292,5 @@ SCORING_SQL = {
     "overall_score": OVERALL_SCORE_SQL,
     "bias_metrics": BIAS_METRICS_SQL,
     "daily_means": DAILY_MEANS_SQL,
+    "hourly_error_profile": HOURLY_ERROR_PROFILE_SQL,
 }
