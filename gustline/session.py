@@ -20,12 +20,18 @@ DEFAULT_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "8g"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "gustline", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library expects."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM is also every executor; its default 1 GB heap is too small for 8 tasks.
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -57,23 +57,36 @@ def _norm(v, digits):
     return v
 
 
+def _key(row, digits):
+    return repr(tuple(_norm(v, digits) for v in row))
+
+
+def _close(a, b, digits):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=10.0 ** -digits, abs_tol=1e-12)
+    return a == b
+
+
 def rows_of_spark(df, columns=None, digits=9):
     columns = columns or df.columns
-    return sorted((tuple(_norm(r[c], digits) for c in columns) for r in df.select(*columns).collect()),
-                  key=repr)
+    return sorted((tuple(r[c] for c in columns) for r in df.select(*columns).collect()),
+                  key=lambda row: _key(row, digits))
 
 
 def rows_of_duck(con, sql, columns, digits=9):
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i], digits) for i in idx) for r in rel.fetchall()), key=repr)
+    return sorted((tuple(r[i] for i in idx) for r in rel.fetchall()), key=lambda row: _key(row, digits))
 
 
 def assert_same(df, con, sql, columns=None, digits=9):
+    """Same rows in any order; floats equal to ``digits`` significant digits."""
     columns = columns or df.columns
     got = rows_of_spark(df, columns, digits)
     want = rows_of_duck(con, sql, columns, digits)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert all(_close(a, b, digits) for a, b in zip(g, w)), (g, w)
