@@ -3,8 +3,6 @@
 Each micro-batch writes its changed rows under ``batch_id=<n>``, overwriting
 that folder, so a batch replayed after a failure rewrites the same files and
 nothing is counted twice. Readers see, per key, the row of the latest batch.
-``compact`` folds all batches into one base version so the number of files and
-the read cost do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -39,9 +37,3 @@ class UpsertTable:
         latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
         return (versions.withColumn("_rank", F.row_number().over(latest))
                 .filter("_rank = 1").drop("_rank", BATCH))
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Rewrite the current rows as the single version ``batch_id`` (a new folder; old ones are kept)."""
-        current = self.read(spark)
-        target = f"{self.path}_compacted/{BATCH}={int(batch_id)}"
-        current.write.mode("overwrite").parquet(target)
