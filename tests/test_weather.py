@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,25 @@ def test_feature_sets_follow_the_name_rules(spark):
     assert set(ft.feature_set(cols, "linear")) < set(ft.feature_set(cols, "physical")) | set(ft.feature_set(cols, "linear"))
     assert "year" not in ft.feature_set(cols, "linear") and "year" in ft.feature_set(cols, "physical")
     assert all(k in near for k in ("ldaps_lead_hours", "gfs_available_hour", "dayofweek_sin", "is_weekend"))
+
+
+def test_feature_store_resumes_without_duplicates(spark, scratch):
+    d = sf_dir("sf0.001")
+    store = f"{scratch}/store"
+    full = weather.build_features(weather.Tables(spark, d))
+    first = weather.feature_store_resume(spark, d, store=store)
+    assert first.count() == full.count()
+    done_before = sorted(y for y in os.listdir(f"{store}/_done") if y.isdigit())
+    stamps = {y: os.path.getmtime(f"{store}/_done/{y}") for y in done_before}
+    # a stop after the first year: later years lose their markers and are rebuilt on resume
+    years = sorted(int(y) for y in done_before)
+    interrupted = f"{scratch}/interrupted"
+    weather.feature_store_resume(spark, d, store=interrupted)
+    for y in years[1:]:
+        os.remove(f"{interrupted}/_done/{y}")
+    resumed = weather.feature_store_resume(spark, d, store=interrupted)
+    assert resumed.count() == full.count()
+    assert resumed.select("group_id", "forecast_kst_dtm").distinct().count() == full.count()
+    again = weather.feature_store_resume(spark, d, store=store)
+    assert again.count() == full.count()
+    assert {y: os.path.getmtime(f"{store}/_done/{y}") for y in done_before} == stamps
