@@ -14,18 +14,19 @@ PARTS = 8192
 
 
 def _ranked(rows: DataFrame, group: list[str], part: Column, order: list[str], rank: str, total: str) -> DataFrame:
-    """Add each row's rank from 0 within ``group`` and the size of its group. ``part`` must grow with ``order``."""
+    """Add each row's rank from 0 within ``group`` and the size of its group. ``part`` must grow with ``order``.
+
+    Group columns hold no null, so that one shuffle by group and part serves both the join and the ranking.
+    """
+    keys = [*group, "part"]
     rows = rows.withColumn("part", part)
-    counts = rows.groupBy(*group, "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    places = counts.select(*(F.col(c).alias(f"place_{c}") for c in [*group, "part"]), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
-                           F.sum("n").over(Window.partitionBy(*group)).alias(total))
-    same = F.lit(True)
-    for c in [*group, "part"]:
-        same &= F.col(c).eqNullSafe(F.col(f"place_{c}"))
-    within = F.row_number().over(Window.partitionBy(*group, "part").orderBy(*order))
-    return (rows.join(places, same).withColumn(rank, F.col("before") + within - 1)
-            .drop("part", "before", *(f"place_{c}" for c in [*group, "part"])))
+    places = rows.groupBy(*keys).agg(F.count("*").alias("n")).select(
+        *keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.sum("n").over(Window.partitionBy(*group)).alias(total))
+    if not group:
+        places = F.broadcast(places)  # PARTS rows at most
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.join(places, keys).withColumn(rank, F.col("before") + within - 1).drop("part", "before")
 
 
 def into_shards(docs: DataFrame, shards: int, source_col: str = "source", seed: int = 17) -> DataFrame:
@@ -35,7 +36,7 @@ def into_shards(docs: DataFrame, shards: int, source_col: str = "source", seed:
     an empty table stays empty. Input columns named ``shard`` or ``slot`` are replaced.
     """
     rows = docs.select(F.struct("*").alias("row")).select(
-        "row", F.col(f"row.{source_col}").alias("source"), F.xxhash64(F.lit(seed), "row").alias("shuffled"))
+        "row", F.coalesce(F.concat(F.lit("="), F.col(f"row.{source_col}").cast("string")), F.lit("")).alias("source"), F.xxhash64(F.lit(seed), "row").alias("shuffled"))
     rows = _ranked(rows, ["source"], F.shiftrightunsigned("shuffled", 51).bitwiseXOR(F.lit(PARTS // 2)), ["shuffled"], "rank", "source_rows")
     rows = rows.withColumn("place", (F.col("rank") + 0.5) / F.col("source_rows"))
     # One group of all rows: its parts are placed by PARTS counts, never by the rows themselves.
