@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -224,29 +225,44 @@ def feature_set_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store_resume(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the feature store one year at a time, skipping years already finished.
 
-    A year counts as finished once its marker file exists; a year interrupted
-    before its marker is rebuilt with a partition overwrite, so rerunning after
-    a stop neither redoes nor duplicates finished years. Without ``store`` the
-    store lives under the session's checkpoint folder.
+    A finished year has a marker that names the state of its input: row counts
+    and checksums of both forecast tables in that year, and of the group
+    cells. A year without the marker of its present input, because a run
+    stopped or hours arrived late, is built anew beside older versions, and
+    only the present version is returned. Without ``store`` the store lives under the
+    session's checkpoint folder, one for each data folder.
     """
     from gustline.session import checkpoint_dir
     t = Tables(spark, data_dir)
-    store = store or f"{checkpoint_dir(spark).rstrip('/')}/feature_store"
-    span = t.ldaps_forecasts.agg(F.min("forecast_kst_dtm").alias("a"), F.max("forecast_kst_dtm").alias("b")).first()
-    if span["a"] is None:
+    store = store or f"{checkpoint_dir(spark).rstrip('/')}/feature_store/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    cells = _fingerprint(t.group_cells).first()["state"]
+    # An hour belongs to one year; one row per source and year reaches the driver.
+    years: dict[int, list[str]] = {}
+    for source in WEATHER_SOURCES:
+        rows = t.weather(source)
+        for row in _fingerprint(rows.withColumn("_year", F.year("forecast_kst_dtm")), "_year").collect():
+            years.setdefault(row["_year"], [cells]).append(f"{source}{row['state']}")
+    if not years:
         return build_features(t).limit(0)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for year in range(span["a"].year, span["b"].year + 1):
-        marker = hadoop.Path(f"{store}/_done/{year}")
+    states = {year: hashlib.sha256(" ".join(sorted(state)).encode()).hexdigest()[:16] for year, state in sorted(years.items())}
+    for year, state in states.items():
+        marker = hadoop.Path(f"{store}/_done/{year}-{state}")
         fs = marker.getFileSystem(conf)
         if fs.exists(marker):
             continue
         part = build_features(t, f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00")
-        (part.withColumn("feature_year", F.lit(year)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("feature_year").parquet(store))
+        (part.withColumns({"feature_year": F.lit(year), "input_state": F.lit(state)}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("feature_year", "input_state").parquet(store))
         fs.create(marker).close()
-    return spark.read.parquet(store)
+    return spark.read.parquet(store).filter(F.col("input_state").isin(list(states.values()))).drop("input_state")
+
+
+def _fingerprint(rows: DataFrame, *keys: str) -> DataFrame:
+    """``state`` of each key's rows: their number and two checksums that don't depend on their order."""
+    row = F.xxhash64(*rows.columns)
+    return rows.groupBy(*keys).agg(F.concat_ws("-", F.count("*"), F.bit_xor(row), F.sum(F.shiftrightunsigned(row, 32))).alias("state"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names). The

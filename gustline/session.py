@@ -28,8 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """Create (or reuse) a session with the settings the library expects."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if master.startswith("local"):
+    if master.startswith("local"):  # a cluster's own setting fits its data
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
         # In local mode the driver JVM is also every executor; its default 1 GB heap is too small for 8 tasks.
         conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})

@@ -3,7 +3,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators import models as md
-from gustline.plans.labels import early_stop
+from gustline.plans import models
+from gustline.plans.labels import early_stop, labels_table
+from gustline.sources.tables import Tables
+from tests.conftest import sf_dir
 
 
 def _frame(spark, n=240, seed=7, with_nulls=False):
@@ -89,3 +92,35 @@ def test_vectors_are_dense_and_finite(spark):
     stats = md.feature_statistics(df, ["a", "b", "c"])
     vecs = md.with_feature_vector(df, stats, ["a", "b", "c"]).select("features").collect()
     assert all(np.isfinite(r[0].toArray()).all() and len(r[0]) == 3 for r in vecs)
+
+
+def _few_features(t):
+    """A feature table with one weather column and no hour divisible by seven."""
+    hours = t.meter_readings.select("group_id", F.col("kst_dtm").alias("forecast_kst_dtm")).union(
+        t.forecast_template.select("group_id", "forecast_kst_dtm")).distinct()
+    return hours.filter(F.hour("forecast_kst_dtm") % 7 != 0).select("*", F.hour("forecast_kst_dtm").cast("double").alias("ldaps_near_speed_mean"))
+
+
+def test_pooled_booster_forecasts_every_group_at_its_checkpoints(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    rows = models.staged_predictions(spark, sf_dir("sf0.001"), max_trees=3, step=2, features=_few_features(t))
+    counts = {(r["group_id"], r["iteration"]): r["count"] for r in rows.groupBy("group_id", "iteration").count().collect()}
+    hours = {r["group_id"]: r["count"] for r in t.forecast_template.groupBy("group_id").count().collect()}
+    labelled = {r[0] for r in labels_table(t).filter("filled is not null").select("group_id").distinct().collect()}
+    assert counts == {(g, k): n for g, n in hours.items() if g in labelled for k in (2, 3)}
+    capacity = rows.join(t.metering_groups, "group_id")
+    assert capacity.filter("prediction_kwh < 0 or prediction_kwh > capacity_kwh").count() == 0
+
+
+def test_holdout_keeps_labelled_hours_without_weather(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    cut = "2024-12-20 00:00:00"
+    rows = models.ridge_holdout_backtest(spark, sf_dir("sf0.001"), cut=cut, features=_few_features(t))
+    want = labels_table(t).filter(F.col("filled").isNotNull() & (F.col("kst_dtm") >= F.lit(cut).cast("timestamp_ntz"))).groupBy("group_id").count()
+    want = {r["group_id"]: r["count"] for r in want.collect()}
+    assert {r["group_id"]: r["valid_rows"] for r in rows.collect() if r["valid_rows"]} == want
+
+
+def test_a_missing_prediction_folder_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        models._read_predictions(spark, f"{scratch}/none", "group_id long", True)

@@ -73,10 +73,10 @@ def test_feature_store_resumes_without_duplicates(spark, scratch):
     full = weather.build_features(weather.Tables(spark, d))
     first = weather.feature_store_resume(spark, d, store=store)
     assert first.count() == full.count()
-    done_before = sorted(y for y in os.listdir(f"{store}/_done") if y.isdigit())
+    done_before = sorted(y for y in os.listdir(f"{store}/_done") if y[:4].isdigit())
     stamps = {y: os.path.getmtime(f"{store}/_done/{y}") for y in done_before}
     # a stop after the first year: later years lose their markers and are rebuilt on resume
-    years = sorted(int(y) for y in done_before)
+    years = done_before
     interrupted = f"{scratch}/interrupted"
     weather.feature_store_resume(spark, d, store=interrupted)
     for y in years[1:]:
@@ -87,3 +87,23 @@ def test_feature_store_resumes_without_duplicates(spark, scratch):
     again = weather.feature_store_resume(spark, d, store=store)
     assert again.count() == full.count()
     assert {y: os.path.getmtime(f"{store}/_done/{y}") for y in done_before} == stamps
+
+
+def test_feature_store_keeps_folders_apart_and_takes_late_hours(spark, scratch):
+    small, large = sf_dir("sf0.001"), sf_dir("sf0.01")
+    rows = {d: weather.feature_store_resume(spark, d).count() for d in (small, large)}
+    assert rows == {d: weather.build_features(weather.Tables(spark, d)).count() for d in (small, large)}
+
+    late = f"{scratch}/late"
+    os.makedirs(late)
+    for name in os.listdir(small):
+        os.symlink(f"{small}/{name}", f"{late}/{name}")
+    forecasts = spark.read.parquet(f"{small}/ldaps_forecasts.parquet")
+    last = forecasts.agg({"forecast_kst_dtm": "max"}).first()[0]
+    os.unlink(f"{late}/ldaps_forecasts.parquet")
+    early = forecasts.filter(forecasts["forecast_kst_dtm"] < last)
+    early.write.parquet(f"{late}/ldaps_forecasts.parquet")
+    before = weather.feature_store_resume(spark, late).count()
+    forecasts.filter(forecasts["forecast_kst_dtm"] == last).write.mode("append").parquet(f"{late}/ldaps_forecasts.parquet")
+    spark.catalog.refreshByPath(f"{late}/ldaps_forecasts.parquet")
+    assert before < weather.feature_store_resume(spark, late).count() == rows[small]
