@@ -108,17 +108,19 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_docs: int = 3000, most_bytes: int = 24 << 20) -> ByteNetwork:
+def train(docs: DataFrame, labels: DataFrame, most_docs: int = 3000, most_bytes: int = 24 << 20,
+          longest: int = 1 << 20) -> ByteNetwork:
     """Fit a network to a sample of the labelled documents that aren't held out.
 
     The sample is bounded, whatever the size of the tables: ``most_docs`` documents, half of each label if there are
-    as many, and ``most_bytes`` bytes of whole texts. It goes by a hash of the id, so that reruns take the same.
+    as many, and ``most_bytes`` bytes of whole texts, none above ``longest`` bytes, so that one huge text can't take all
+    the room. It goes by a hash of the id, so that reruns take the same.
     Rows without an id, a text or a label teach nothing; without any labelled row every text scores 0.5 or near.
     """
     known = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id")).select("doc_id", "quality").dropDuplicates(["doc_id"])
     known = known.withColumn("turn", F.xxhash64(F.lit(11), "doc_id"))
     chosen = known.filter("quality = 0").orderBy("turn").limit(most_docs // 2).union(known.filter("quality = 1").orderBy("turn").limit(most_docs // 2))
-    texts = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.filter(F.octet_length("text") <= longest).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     # At most ``most_docs`` rows reach this window.
     texts = texts.withColumn("bytes", F.sum(F.octet_length("text")).over(Window.orderBy("turn")))
     rows = texts.filter(F.col("bytes") <= most_bytes).select("text", "quality").collect()

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from gustline.llm import personal_data, quality, token_counts, token_files, urls
@@ -71,6 +72,9 @@ def test_quality_network_learns_held_out_documents(spark):
     held = [r for r in scores if r["doc_id"] is not None and r["doc_id"] < 240 and zlib.crc32(str(r["doc_id"]).encode()) % 4 == 2]
     assert np.mean([(r["score"] >= 0.5) == r["doc_id"] % 2 for r in held]) > 0.95
     assert quality.scored(docs.limit(0), quality.train(docs, labels.limit(0))).count() == 0
+    huge = docs.withColumn("text", F.when(F.col("doc_id") == 1, F.repeat("text", 100_000)).otherwise(F.col("text")))
+    offset = quality.train(huge, labels, most_bytes=1 << 20).weights["offset"][0]
+    assert offset != 0  # the others still taught it something
 
 
 def test_personal_data_is_found_checked_and_placed(spark):
