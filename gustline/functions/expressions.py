@@ -73,6 +73,13 @@ def hour_end_label(ts) -> Column:
     return F.when(floor == ts, ts).otherwise(floor + F.expr("INTERVAL 1 HOUR"))
 
 
+def seconds_between(start, end) -> Column:
+    """Seconds from one zoneless time to another, whatever the session's time zone."""
+    span = col(end) - col(start)
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return sum(F.extract(F.lit(part), span).cast("double") * seconds for part, seconds in parts.items())
+
+
 def quote(name: str) -> str:
     """A column name quoted for SQL text."""
     return "`" + name.replace("`", "``") + "`"
