@@ -46,6 +46,17 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).schema(StructType(fields)).csv(path)
 
 
+#: Types of the columns of saved deliveries and of correction parameters. Other columns stay text.
+SAVED_TYPES = {"row_no": LongType(), "forecast_id": StringType(), "forecast_kst_dtm": TimestampNTZType(), "group_id": LongType(),
+               "prediction_kwh": DoubleType(), "scale": DoubleType(), "bias": DoubleType()}
+
+
+def read_saved_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A saved delivery or parameter table; columns are found by name, empty values are null."""
+    fields = [StructField(name, SAVED_TYPES.get(name, StringType())) for name in header(spark, path)]
+    return _reader(spark).schema(StructType(fields)).csv(path)
+
+
 def read_meter_csv(spark: SparkSession, path: str, metering_groups: DataFrame,
                    time_column: str = "kst_dtm") -> DataFrame:
     """Wide hourly meter labels (one column per group code) as ``(kst_dtm, group_id, energy_kwh)`` rows.
