@@ -188,9 +188,10 @@ def long_measures(weather: DataFrame, measures: list[str], keep: list[str]) -> D
     return weather.selectExpr(*[quote(k) for k in keep], f"inline(array({structs}))")
 
 
-def training_statistics(weather: DataFrame, measures: list[str], before, exact: bool = True) -> DataFrame:
+def training_statistics(weather: DataFrame, measures: list[str], before, exact: bool = True, median: bool = True) -> DataFrame:
     """Per (cell, measure) over rows before ``before``: count, median, mean and population deviation.
 
+    Without ``median`` that column is null and costs nothing.
     One wide aggregate per cell; the exact median holds one cell's training
     values of a measure in a task, which is bounded by the time span.
     """
@@ -199,6 +200,7 @@ def training_statistics(weather: DataFrame, measures: list[str], before, exact:
     for m in measures:
         v = finite_sql(m)
         med = f"percentile({v}, 0.5)" if exact else f"percentile_approx({v}, 0.5, 10000)"
+        med = med if median else "NULL"
         aggs += [f"count({v}) AS {quote(m + '__n')}", f"CAST({med} AS DOUBLE) AS {quote(m + '__median')}",
                  f"avg({v}) AS {quote(m + '__mean')}", f"stddev_pop({v}) AS {quote(m + '__std')}"]
     sql = f"SELECT grid_id, {', '.join(aggs)} FROM {{rows}} GROUP BY grid_id"

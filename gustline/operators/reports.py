@@ -28,4 +28,4 @@ def run_record(group_metrics: DataFrame, overall: DataFrame, settings: dict,
 
 def write_run_summary(group_metrics: DataFrame, overall: DataFrame, settings: dict, path: str) -> None:
     """Write the run record as JSON lines (one record per run key)."""
-    run_record(group_metrics, overall, settings).write.mode("overwrite").json(path)
+    run_record(group_metrics, overall, settings).write.json(path)

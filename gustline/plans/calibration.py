@@ -112,13 +112,13 @@ def global_calibration_tuning(spark: SparkSession, data_dir: str, group_id: int
     if out_dir is not None:
         base = out_dir.rstrip("/")
         sweep = sweep.cache()
-        sweep.write.mode("overwrite").parquet(f"{base}/calibration_sweep")
-        cal.top_candidates(sweep, TOP_K).write.mode("overwrite").parquet(f"{base}/top_calibrations")
+        sweep.write.parquet(f"{base}/calibration_sweep")
+        cal.top_candidates(sweep, TOP_K).write.parquet(f"{base}/top_calibrations")
     best = cal.top_candidates(sweep, 1).select(
         F.lit(group_id).cast("bigint").alias("group_id"), "scale", "bias", "score", "one_minus_nmae", "ficr",
         "g_nmae", "g_ficr")
     if out_dir is not None:
-        best.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/calibration_parameters")
+        best.write.parquet(f"{out_dir.rstrip('/')}/calibration_parameters")
     return best
 
 
@@ -151,12 +151,12 @@ def monthly_calibration_tuning(spark: SparkSession, data_dir: str, group_id: int
                                       cut=cut, grid=grid)
     if out_dir is not None:
         sweep = sweep.cache()
-        sweep.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/monthly_calibration_sweep")
+        sweep.write.parquet(f"{out_dir.rstrip('/')}/monthly_calibration_sweep")
     best = cal.best_per_key(sweep, ["month"], "score_if_only_this_month_changed").select(
         F.lit(group_id).cast("bigint").alias("group_id"), "month", "scale", "bias",
         "score_if_only_this_month_changed", "month_nmae", "month_ficr")
     if out_dir is not None:
-        best.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/monthly_calibration_parameters")
+        best.write.parquet(f"{out_dir.rstrip('/')}/monthly_calibration_parameters")
     return best
 
 

@@ -37,9 +37,9 @@ def meter_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                      (F.col("kst_dtm") < F.col("metered_from")).alias("before_metering"))
     if out_dir is not None:
         base = out_dir.rstrip("/")
-        readings.join(groups.select("group_id"), "group_id", "left_anti").write.mode("overwrite").parquet(
+        readings.join(groups.select("group_id"), "group_id", "left_anti").write.parquet(
             f"{base}/meter_quarantine")
-        out.withColumn("year", F.year("kst_dtm")).write.mode("overwrite").partitionBy("year").parquet(
+        out.withColumn("year", F.year("kst_dtm")).write.partitionBy("year").parquet(
             f"{base}/meter_hours")
     return out
 
@@ -56,8 +56,8 @@ def scada_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if out_dir is not None:
         base = out_dir.rstrip("/")
         t.turbine_scada.join(turbines.select("plant_id", "turbine_code"), ["plant_id", "turbine_code"],
-                             "left_anti").write.mode("overwrite").parquet(f"{base}/scada_quarantine")
-        (out.withColumn("month", F.date_format("kst_dtm", "yyyy-MM")).write.mode("overwrite")
+                             "left_anti").write.parquet(f"{base}/scada_quarantine")
+        (out.withColumn("month", F.date_format("kst_dtm", "yyyy-MM")).write
          .partitionBy("month").parquet(f"{base}/scada_long"))
     return out
 
@@ -80,7 +80,7 @@ def label_repair_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Repaired hourly labels per group; with ``out_dir`` written partitioned by year."""
     out = labels_table(Tables(spark, data_dir)).select(*lb.LABEL_COLUMNS)
     if out_dir is not None:
-        out.withColumn("year", F.year("kst_dtm")).write.mode("overwrite").partitionBy("year").parquet(
+        out.withColumn("year", F.year("kst_dtm")).write.partitionBy("year").parquet(
             f"{out_dir.rstrip('/')}/labels")
     return out
 

@@ -106,7 +106,7 @@ def calibration_forward_test(spark: SparkSession, data_dir: str, seed: int = DEF
     out = chosen.join(before, keys).select(*keys, "history_rows", "evaluated_rows", "scale", "bias", "score_before", "score_after",
                                            (F.col("score_after") - F.col("score_before")).alias("gain"))
     if out_dir is not None:
-        out.select(*keys, "scale", "bias").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/calibration_parameters")
+        out.select(*keys, "scale", "bias").write.parquet(f"{out_dir.rstrip('/')}/calibration_parameters")
     return out
 
 

@@ -76,7 +76,7 @@ def turbine_performance_report(spark: SparkSession, data_dir: str, out_dir: str
         (F.sum("kwh") / F.sum("n")).alias("mean_kwh"), F.sum("n").alias("readings"))
     if out_dir is not None:
         curve.select(F.col("curve_model").alias("model_id"), (F.col("curve_bin") * WIND_BIN_MS).alias("from_ms"), "mean_kwh",
-                     "readings").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/power_curves")
+                     "readings").write.parquet(f"{out_dir.rstrip('/')}/power_curves")
     fits = F.col("model_id").eqNullSafe(F.col("curve_model")) & (F.col("bin") == F.col("curve_bin"))
     out = sums.join(curve.drop("readings"), fits).groupBy("turbine_id", "year", "month").agg(
         F.sum("n").alias("readings"), F.sum("kwh").alias("energy_kwh"), F.sum(F.col("n") * F.col("mean_kwh")).alias("expected_kwh"))

@@ -33,9 +33,9 @@ def weather_ingest(spark: SparkSession, data_dir: str, source: str = "ldaps",
     clean, quarantine = resolve_weather(raw)
     if out_dir is not None:
         base = f"{out_dir.rstrip('/')}/{source}"
-        clean.write.mode("overwrite").parquet(f"{base}/clean")
-        quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-        late_rows(raw).write.mode("overwrite").parquet(f"{base}/late")
+        clean.write.parquet(f"{base}/clean")
+        quarantine.write.parquet(f"{base}/quarantine")
+        late_rows(raw).write.parquet(f"{base}/late")
     return clean
 
 
@@ -124,7 +124,7 @@ def standardize_measures(spark: SparkSession, data_dir: str, source: str = "ldap
     """Measures standardised per cell with training-period mean and population deviation (0 -> 1)."""
     raw = Tables(spark, data_dir).weather(source)
     measures = measure_columns(raw)
-    stats = ft.training_statistics(raw, measures, ts_lit(cut)).filter("n > 0")
+    stats = ft.training_statistics(raw, measures, ts_lit(cut), median=False).filter("n > 0")
     long = ft.long_measures(raw, measures, ["forecast_kst_dtm", "grid_id"])
     out = long.join(stats.select("grid_id", "measure", "mean", "std"), ["grid_id", "measure"], "left")
     dev = F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std"))
@@ -202,7 +202,7 @@ def weather_feature_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Hourly features per metering group; with ``out_dir`` written as a Parquet store partitioned by year."""
     features = build_features(Tables(spark, data_dir))
     if out_dir is not None:
-        (features.withColumn("feature_year", F.year("forecast_kst_dtm")).write.mode("overwrite")
+        (features.withColumn("feature_year", F.year("forecast_kst_dtm")).write
          .partitionBy("feature_year").parquet(f"{out_dir.rstrip('/')}/features"))
     return features
 

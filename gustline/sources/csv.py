@@ -121,7 +121,7 @@ def write_wide_csv(df: DataFrame, path: str) -> None:
         if isinstance(f.dataType, TimestampNTZType):
             c = F.date_format(c, TIME_FORMAT)
         cols.append(c.alias(BOM + f.name if i == 0 else f.name))
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*cols).write.option("header", True).csv(path)
 
 
 def narrow_types(df: DataFrame, keep: tuple[str, ...] = WEATHER_KEY_COLUMNS) -> DataFrame:
