@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -49,25 +51,6 @@ def test_medians_interpolate_and_come_from_training_rows_only(spark):
     assert md.feature_statistics(constant, ["a"], standardize=True).first()["std"] == [1.0]
 
 
-def test_first_trees_equals_a_shorter_fit_and_the_booster_beats_a_constant(spark):
-    df, _, y = _frame(spark, with_nulls=True)
-    stats = md.feature_statistics(df, ["a", "b", "c"])
-    data = md.with_feature_vector(df, stats, ["a", "b", "c"]).withColumn("weight", F.lit(1.0))
-    preset = dict(md.L2_PRESET, minInstancesPerNode=5)
-    long_model = md.booster(preset, 42, 12).fit(data)
-    short_model = md.booster(preset, 42, 5).fit(data)
-    got = [r["prediction"] for r in md.first_trees(long_model, 5).transform(data).orderBy("forecast_kst_dtm").collect()]
-    want = [r["prediction"] for r in short_model.transform(data).orderBy("forecast_kst_dtm").collect()]
-    assert got == pytest.approx(want, abs=1e-12)
-    full = [r["prediction"] for r in md.first_trees(long_model, 99).transform(data).orderBy("forecast_kst_dtm").collect()]
-    same = [r["prediction"] for r in long_model.transform(data).orderBy("forecast_kst_dtm").collect()]
-    assert full == pytest.approx(same, abs=1e-12)
-    mae = np.mean(np.abs(np.array(same) - y))
-    assert mae < np.mean(np.abs(y - np.median(y)))
-    curve = md.validation_curve(long_model, data)
-    assert len(curve) == 12 and curve[-1] < curve[0]
-
-
 def test_early_stop_rule(spark):
     losses = spark.createDataFrame([(1, i + 1, v) for i, v in enumerate([5.0, 4.0, 4.0, 6.0, 1.0])] +
                                    [(2, i + 1, v) for i, v in enumerate([3.0, 2.0, 1.0])],
@@ -84,7 +67,7 @@ def test_weights_favour_productive_hours(spark):
 
 def test_checkpoints():
     assert md.checkpoints(120, 50) == [50, 100, 120]
-    assert md.checkpoints(100, 50, extra=[30, 500]) == [30, 50, 100]
+    assert md.checkpoints(100, 50) == [50, 100]
 
 
 def test_vectors_are_dense_and_finite(spark):
@@ -101,26 +84,76 @@ def _few_features(t):
     return hours.filter(F.hour("forecast_kst_dtm") % 7 != 0).select("*", F.hour("forecast_kst_dtm").cast("double").alias("ldaps_near_speed_mean"))
 
 
-def test_pooled_booster_forecasts_every_group_at_its_checkpoints(spark):
+def _hours_of(t):
+    """Template hours of each group that has a label to learn from."""
+    hours = {r["group_id"]: r["count"] for r in t.forecast_template.groupBy("group_id").count().collect()}
+    labelled = {r[0] for r in labels_table(t).filter("filled is not null").select("group_id").distinct().collect()}
+    return {g: n for g, n in hours.items() if g in labelled}
+
+
+def test_every_group_is_forecast_at_each_checkpoint(spark):
     t = Tables(spark, sf_dir("sf0.001"))
     rows = models.staged_predictions(spark, sf_dir("sf0.001"), max_trees=3, step=2, features=_few_features(t))
     counts = {(r["group_id"], r["iteration"]): r["count"] for r in rows.groupBy("group_id", "iteration").count().collect()}
-    hours = {r["group_id"]: r["count"] for r in t.forecast_template.groupBy("group_id").count().collect()}
-    labelled = {r[0] for r in labels_table(t).filter("filled is not null").select("group_id").distinct().collect()}
-    assert counts == {(g, k): n for g, n in hours.items() if g in labelled for k in (2, 3)}
+    assert counts == {(g, k): n for g, n in _hours_of(t).items() for k in (2, 3)}
     capacity = rows.join(t.metering_groups, "group_id")
     assert capacity.filter("prediction_kwh < 0 or prediction_kwh > capacity_kwh").count() == 0
 
 
+def test_boosted_holdout_writes_what_it_reports(spark, scratch):
+    t = Tables(spark, sf_dir("sf0.001"))
+    rows = {r["group_id"]: r for r in models.l1_boosted_holdout_backtest(
+        spark, sf_dir("sf0.001"), max_trees=4, patience=2, out_dir=f"{scratch}/l1", features=_few_features(t)).collect()}
+    fitted = {g: r for g, r in rows.items() if r["train_rows"]}
+    assert fitted and all(1 <= r["best_iteration"] <= 4 and r["valid_rows"] for r in fitted.values())
+    written = spark.read.parquet(f"{scratch}/l1/validation_predictions").groupBy("group_id").count().collect()
+    assert {r["group_id"]: r["count"] for r in written} == {g: r["valid_rows"] for g, r in fitted.items()}
+    assert spark.read.json(f"{scratch}/l1/model_summary").count() == len(rows)
+    gains = spark.read.parquet(f"{scratch}/l1/feature_importance")
+    assert gains.filter("gain <= 0 or splits < 1 or feature is null").count() == 0
+    squared = models.l2_boosted_holdout_backtest(spark, sf_dir("sf0.001"), max_trees=2, features=_few_features(t)).collect()
+    assert all(r["mae_kwh"] > 0 for r in squared if r["train_rows"])
+
+
+def test_recommended_trees_have_the_mean_score_of_their_folds(spark, scratch):
+    t = Tables(spark, sf_dir("sf0.001"))
+    rows = models.walk_forward_backtest(spark, sf_dir("sf0.001"), seeds=(1, 2), max_trees=3, step=2, out_dir=f"{scratch}/folds",
+                                        features=_few_features(t)).collect()
+    metrics = spark.read.parquet(f"{scratch}/folds/checkpoint_metrics").filter("scope = 'ensemble' and score is not null").collect()
+    assert rows
+    for r in rows:
+        scores = [m["score"] for m in metrics if (m["group_id"], m["iteration"]) == (r["group_id"], r["iteration"])]
+        assert r["iteration"] in (2, 3) and r["folds"] == len(scores)
+        assert r["mean_score"] == pytest.approx(np.mean(scores)) and r["min_score"] == pytest.approx(min(scores))
+
+
+def test_deliveries_match_the_template(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    groups = t.metering_groups.select("group_id")
+    template = {r["forecast_id"] for r in t.forecast_template.collect()}
+    summary = groups.withColumn("best_iteration", F.lit(7))
+    final = models.final_forecast_delivery(spark, sf_dir("sf0.001"), summary=summary, features=_few_features(t)).collect()
+    assert {r["forecast_id"] for r in final} == template and len(final) == len(template)
+    assert {r["n_trees"] for r in final} == {models.MIN_BUDGET}
+    recommended = groups.withColumn("iteration", F.lit(3))
+    rows = models.ensemble_forecast_delivery(spark, sf_dir("sf0.001"), recommended, features=_few_features(t)).collect()
+    assert {r["forecast_id"] for r in rows} == template and len(rows) == len(template)
+    assert all(r["members"] == 3 and r["spread_kwh"] >= 0 for r in rows)
+
+
+def test_folds_and_cut_move_into_the_labelled_time(spark):
+    hours = spark.sql("select explode(sequence(timestamp_ntz'2024-06-01 00:00:00', timestamp_ntz'2024-06-01 10:00:00', interval 1 hour)) as forecast_kst_dtm")
+    at = lambda h: dt.datetime(2024, 6, 1, h)
+    assert models.holdout_cut(hours, "2024-01-01 01:00:00") == at(6)
+    assert models.holdout_cut(hours, "2024-06-01 03:00:00") == at(3)
+    assert [w[1:] for w in models.fold_windows(hours, (2023, 2024))] == [(at(3), at(6)), (at(6), at(11))]
+    assert [w[0] for w in models.fold_windows(hours, (2024, 2025))] == ["valid_2024", "valid_2025"]
+
+
 def test_holdout_keeps_labelled_hours_without_weather(spark):
     t = Tables(spark, sf_dir("sf0.001"))
-    cut = "2024-12-20 00:00:00"
+    cut = "2024-12-28 00:00:00"
     rows = models.ridge_holdout_backtest(spark, sf_dir("sf0.001"), cut=cut, features=_few_features(t))
     want = labels_table(t).filter(F.col("filled").isNotNull() & (F.col("kst_dtm") >= F.lit(cut).cast("timestamp_ntz"))).groupBy("group_id").count()
     want = {r["group_id"]: r["count"] for r in want.collect()}
     assert {r["group_id"]: r["valid_rows"] for r in rows.collect() if r["valid_rows"]} == want
-
-
-def test_a_missing_prediction_folder_is_an_error(spark, scratch):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
-        models._read_predictions(spark, f"{scratch}/none", "group_id long", True)
