@@ -11,11 +11,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.tables import saved
-from gustline.llm.words import groups, mix, ngrams, text_bytes
+from gustline.llm.words import groups, mix, ngrams, spaced, text_bytes
 
 NGRAM = 5
 SIMILARITY = 0.8
@@ -109,6 +109,11 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.withColumn("text_hash", F.xxhash64("text"))
 
 
+def _words(text: str) -> Column:
+    """The words of a text column in lower case. A text without any has a word that only equal texts share."""
+    return F.when(F.col(text).rlike(r"[\p{L}\p{M}\p{N}]"), spaced(F.lower(text))).otherwise(F.sha2(text, 256))
+
+
 def _graph(docs: DataFrame, similarity: float, recall: float, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """Signatures of all rows, and the nodes they form with their links and the root of their class."""
     n_bands = bands_for(similarity, recall)
@@ -120,7 +125,7 @@ def _graph(docs: DataFrame, similarity: float, recall: float, id_col: str, text_
                 pa.array(bands.view(np.int64).reshape(-1)), n_bands).cast(pa.list_(pa.int64()))], ["doc_id", "text_hash", "bytes", "words", "bands"])
 
     rows = _rows(docs, id_col, text_col)
-    signed = rows.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"), F.lower("text").alias("text"))
+    signed = rows.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"), _words("text").alias("text"))
     signed = saved(signed.mapInArrow(sign, "doc_id long, text_hash long, bytes int, words long, bands array<long>"), "signatures")
 
     nodes = signed.groupBy("words", "bands").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "bytes")).alias("one"),
@@ -137,7 +142,7 @@ def _graph(docs: DataFrame, similarity: float, recall: float, id_col: str, text_
 
     wanted = met.select("node").distinct().join(nodes, "node").select("node", "copies", "bands", "one.doc_id", "one.text_hash")
     same = rows["doc_id"].eqNullSafe(wanted["doc_id"]) & (rows["text_hash"] == wanted["text_hash"])
-    texts = rows.join(wanted, same).select("node", "copies", "bands", F.lower("text").alias("text")).dropDuplicates(["node"])
+    texts = rows.join(wanted, same).select("node", "copies", "bands", _words("text").alias("text")).dropDuplicates(["node"])
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = met.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("other", "blocks")
@@ -164,7 +169,8 @@ def linked(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECA
     """One row per input row: ``doc_id``, ``class_id`` (least id of all it is linked to, directly or over others) and
     ``n_links`` (rows with a similar text, copies included).
 
-    Case and punctuation don't count. A text of fewer than five words is one n-gram; texts without any word, null as
+    Case and punctuation of any script don't count. Where a script has no spaces between words, such as Chinese, each
+    character is a word. A text of fewer than five words is one n-gram; texts without any word, null as
     empty among them, are linked where they are equal. ``recall`` is the least probability with which a pair of just
     this similarity is found. Rows without an id take part; a class of only such rows has no id.
     """

@@ -1,16 +1,21 @@
 """Hashes of words and word n-grams, computed over whole Arrow columns of text at once.
 
-A word is a run of letters, digits, underscores and non-ASCII characters. Callers lower-case the text first
-where case should not count.
+A word is a run of letters and digits of any alphabet. Scripts that put no spaces between words have a word for each
+character. ``spaced`` brings texts into the form that the hashes expect; callers lower-case them where case should not count.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: Java patterns: what separates words besides ASCII characters, and characters that are words of their own. Marks belong to the letter before them.
+_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+_UNSPACED = r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]&&[^\p{M}]]\p{M}*+"
 
 GROUP_BYTES = 4 << 20
 _PIECE_BYTES = 1 << 17
@@ -18,10 +23,15 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 IS_WORD = np.zeros(256, bool)
-IS_WORD[[*range(48, 58), *range(65, 91), 95, *range(97, 123), *range(128, 256)]] = True
+IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _BYTE_VALUES = np.where(IS_WORD, np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64), np.uint64(0))
 
 
+def spaced(text: Column) -> Column:
+    """``text`` with nothing but ASCII characters between its words."""
+    return F.regexp_replace(F.regexp_replace(text, _SEPARATORS, " "), _UNSPACED, " $0 ")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -100,13 +110,9 @@ def window_hashes(words: np.ndarray, firsts: np.ndarray, n: int) -> np.ndarray:
 def ngrams(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all word n-grams, each text's first one (one more than texts), and a hash of each word sequence.
 
-    A text of fewer than ``n`` words has one n-gram of all its words; one without words has its own bytes for a word.
+    Every text must have a word. One of fewer than ``n`` words has one n-gram of all its words.
     """
     words, _, firsts = word_hashes(data, offsets)
-    for t in np.flatnonzero(np.diff(firsts) == 0)[::-1]:
-        raw = data[offsets[t]:offsets[t + 1]].tobytes()
-        words = np.insert(words, firsts[t], mix(np.array([zlib.crc32(raw) + (len(raw) << 32)], np.uint64))[0])
-        firsts[t + 1:] += 1
     counts = np.diff(firsts)
     position = np.arange(len(words)) - np.repeat(firsts[:-1], counts)
     keep = (position == 0) | (position <= np.repeat(counts, counts) - n)

@@ -44,6 +44,16 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark, monkeypatch):
     assert near_copies.linked(docs.limit(0)).count() == 0 == near_copies.one_of_each(docs.limit(0)).count()
 
 
+def test_near_copies_may_differ_in_punctuation_of_any_script(spark):
+    talk = '"Where to?" - "Home," she said, "it\'s late..." "Then let\'s go," he said - "now."'
+    typeset = talk.replace(' "', " “").replace('"', "”").replace("'", "’").replace(" - ", "\u00a0— ").replace("...", "…")
+    chinese = "春天来了，公园里的花都开了。孩子们在草地上放风筝，老人们坐在长椅上聊天，远处传来阵阵笑声，大家都很高兴。"
+    hindi = "आज मौसम बहुत अच्छा है और हम सब बाहर जा रहे हैं"
+    texts = [talk, typeset, chinese, chinese.replace("，", " ").replace("高兴", "开心"), chinese[::-1], hindi, hindi + "।", "“”", "“ ”", "…", "…"]
+    rows = near_copies.linked(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [c for _, c in sorted((r["doc_id"], r["class_id"]) for r in rows)] == [0, 0, 2, 2, 4, 5, 5, 7, 8, 9, 9]
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark):
     question = "Yesterday the old farmer Anna sold 12 baskets of ripe apples for 5 euros each and then Anna bought 3 new hens with all the money"
     reworded = question.replace("Anna", "Peter").replace("12", "40").replace("5 euros", "9 dollars")
