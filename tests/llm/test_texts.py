@@ -82,6 +82,9 @@ def test_personal_data_is_found_checked_and_placed(spark):
         "mail a.b@c.org, d@e": ["email:5:14"], "é 10.0.0.255 1.2.3.256 01.2.3.4.5": ["ip:2:12", "ip:23:31"],
         "pay 4111 1111 1111 1111 or 4111 1111 1111 1112": ["card:4:23"], "+1 (234) 567-8901 +12": ["phone:0:17"],
         "my account GB82 WEST 1234 5698 7654 32 is": ["iban:11:38"], "GB82 WEST 1234 5698 7654 33": [],
+        # Made-up payments to the account numbers that banks use as examples.
+        "DE89370400440532013000 EUR 50": ["iban:0:22"], "to DE89370400440532013000 BIC COBADEFFXXX": ["iban:3:25"],
+        "DE89370400440532013000 2021": ["iban:0:22"], "DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32 OK": ["iban:0:27", "iban:28:55"],
         "call me: 555-123-4567": ["local_phone:9:21"], "part 555-123-4567": [], "": [], "1" * 200_000 + "a" * 200_000: [],
     }
     docs = spark.createDataFrame([(t, "old") for t in rows] + [(None, "old")], "text string, base_spans string")
