@@ -2,7 +2,7 @@
 
 Both sides are reduced to templates: numbers, capitalised words and units become typed placeholders. Windows of eight
 template words are joined on their hash. What stands in the placeholders must then correspond: where a question says
-"Anna" its copy may say "Ben", but it must say so every time. A window with the same words throughout needs no check.
+"Anna" its copy may say "Ben", but it must say so every time; two numbers may become equal. A window with the same words throughout needs no check.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _corresponding(frame: pd.DataFrame) -> pd.DataFrame:
         for row in rows:
             pairs = list(zip(row.item_slots, row.slots))
             same = all(a == b for a, b in pairs)
-            if same or all(says[a] == b for a, b in pairs) and len({says[a] for a in said}) == len(said):
+            if same or all(says[a] == b for a, b in pairs):
                 found.add((row.size, row.item_position))
                 if not same:
                     changed.add((row.size, row.item_position))

@@ -70,6 +70,12 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert all(share < 1 for share in shares)
 
 
+def test_leaks_are_found_where_two_numbers_become_equal(spark):
+    question = "A baker fills 12 trays with warm rolls and sells 5 of them before noon so how many of the other 7 are left at night"
+    docs = spark.createDataFrame([(question.replace("12", "9").replace(" 5 ", " 9 ").replace(" 7 ", " 4 "),)], "text string")
+    assert [(r["share"], r["reworded"]) for r in benchmark_leaks.leaks(docs, spark.createDataFrame([(question,)], "text string")).collect()] == [(1.0, True)]
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "b", "c", "d", None, "a"]), rng.choice([0, 1, 5, 20, 300])) for i in range(3000)]
