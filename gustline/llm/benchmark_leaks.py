@@ -3,6 +3,7 @@
 Both sides are reduced to templates: numbers, capitalised words and units become typed placeholders. Windows of eight
 template words are joined on their hash. What stands in the placeholders must then correspond: where a question says
 "Anna" its copy may say "Ben", but it must say so every time; two numbers may become equal. A window with the same words throughout needs no check.
+Plain windows of eight words are joined too, so that copies of questions made mostly of numbers and names are found.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from gustline.llm.tables import saved
 from gustline.llm.words import groups, text_bytes, window_hashes, word_hashes
 
 WINDOW = 8
-#: Words of a window that must be no placeholder. Questions of fewer words aren't told from ordinary text.
+#: Words of a template window that must be no placeholder. Questions of fewer words aren't told from ordinary text.
 LITERAL = 4
 #: A document holds a question if it has this share of its windows, or as many windows as a run of 13 words has.
 SHARE = 0.8
@@ -33,7 +34,7 @@ second seconds minute minutes hour hours day days week weeks month months year y
 degree degrees celsius fahrenheit kelvin mph kmh watt watts volt volts joule joules newton newtons
 """
 
-_ROWS = "text_hash long, size int, position int, hash long, windows int, slots array<long>"
+_ROWS = "text_hash long, plain boolean, size int, position int, hash long, windows int, slots array<long>"
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 _unit_words = " ".join(UNITS.split()).encode()
 _UNIT_HASHES = word_hashes(np.frombuffer(_unit_words, np.uint8), np.array([0, len(_unit_words)]))[0]
@@ -50,28 +51,30 @@ def _template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray, sizes: list[int], wanted: np.ndarray | None):
-    """(text, size, position, hash, windows of the text, placeholder words) of every window that the filter lets through."""
+    """(text, plain or template, size, position, hash, windows of the text, placeholder words) of every window that the filter lets through."""
     words, template, firsts = _template(data, offsets)
     literal = np.r_[0, np.cumsum(template > 3)]
     counts = np.diff(firsts)
     text = np.repeat(np.arange(len(counts)), counts)
     position = np.arange(len(words)) - firsts[text]
     for size in sizes:
-        usable = np.flatnonzero(position + size <= counts[text])
-        usable = usable[literal[usable + size] - literal[usable] >= LITERAL]
-        hashes = window_hashes(template, firsts, size)[usable]
-        total = np.bincount(text[usable], minlength=len(counts))
-        if wanted is not None:
-            held = wanted[hashes & np.uint64(FILTER_BITS - 1)]
-            usable, hashes = usable[held], hashes[held]
-        for i, h in zip(usable.tolist(), hashes.view(np.int64).tolist()):
-            span = slice(i, i + size)
-            yield int(text[i]), size, int(position[i]), h, int(total[text[i]]), words[span][template[span] <= 3].view(np.int64).tolist()
+        whole = np.flatnonzero(position + size <= counts[text])
+        for plain in (True, False):
+            usable = whole if plain else whole[literal[whole + size] - literal[whole] >= LITERAL]
+            hashes = window_hashes(words if plain else template, firsts, size)[usable]
+            total = np.bincount(text[usable], minlength=len(counts))
+            if wanted is not None:
+                held = wanted[hashes & np.uint64(FILTER_BITS - 1)]
+                usable, hashes = usable[held], hashes[held]
+            for i, h in zip(usable.tolist(), hashes.view(np.int64).tolist()):
+                span = slice(i, i + size)
+                slots = [] if plain else words[span][template[span] <= 3].view(np.int64).tolist()
+                yield int(text[i]), plain, size, int(position[i]), h, int(total[text[i]]), slots
 
 
 def template_windows(texts: DataFrame, sizes: list[int], wanted=None) -> DataFrame:
-    """Template windows of a table (text_hash, text) with their places and placeholder words."""
-    schema = pa.schema([("text_hash", pa.int64()), ("size", pa.int32()), ("position", pa.int32()), ("hash", pa.int64()),
+    """Plain and template windows of a table (text_hash, text) with their places and placeholder words."""
+    schema = pa.schema([("text_hash", pa.int64()), ("plain", pa.bool_()), ("size", pa.int32()), ("position", pa.int32()), ("hash", pa.int64()),
                         ("windows", pa.int32()), ("slots", pa.list_(pa.int64()))])
 
     def run(batches):
@@ -89,9 +92,13 @@ def template_windows(texts: DataFrame, sizes: list[int], wanted=None) -> DataFra
 
 def _corresponding(frame: pd.DataFrame) -> pd.DataFrame:
     """Windows of one text that one question has too, kept where the placeholder words correspond."""
-    runs, found, changed = defaultdict(list), set(), set()
+    runs, found, changed, windows = defaultdict(list), {True: set(), False: set()}, set(), {}
     for row in frame.itertuples():
-        runs[row.size, row.position - row.item_position].append(row)
+        windows[row.plain] = row.item_windows
+        if row.plain:
+            found[True].add(row.item_position)
+        else:
+            runs[row.position - row.item_position].append(row)
     for rows in runs.values():
         said = defaultdict(Counter)
         for row in rows:
@@ -102,18 +109,20 @@ def _corresponding(frame: pd.DataFrame) -> pd.DataFrame:
             pairs = list(zip(row.item_slots, row.slots))
             same = all(a == b for a, b in pairs)
             if same or all(says[a] == b for a, b in pairs):
-                found.add((row.size, row.item_position))
+                found[False].add(row.item_position)
                 if not same:
-                    changed.add((row.size, row.item_position))
+                    changed.add(row.item_position)
     one = frame.iloc[0]
-    return pd.DataFrame({"text_hash": [one["text_hash"]], "item_hash": [one["item_hash"]], "found": [len(found)], "changed": [len(changed)], "windows": [one["item_windows"]]})
+    return pd.DataFrame({"text_hash": [one["text_hash"]], "item_hash": [one["item_hash"]], "found": [len(found[True] | found[False])],
+                         "changed": [len(changed - found[True])], "share": [max(len(found[plain]) / n for plain, n in windows.items())]})
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text_col: str = "text") -> DataFrame:
     """(text_hash, item_hash, share, reworded): ``xxhash64`` of each text and of each benchmark text found in it.
 
-    ``share`` is the part of the question's windows found, ``reworded`` whether numbers, names or units differ in most
-    of them. Null and empty texts, and questions of fewer than four literal words, match nothing.
+    ``share`` is the part of the question's windows found, plain or template, whichever is more; ``reworded`` tells whether
+    numbers, names or units differ in most of them. Null and empty texts, and questions of fewer than four words, match
+    nothing; reworded questions need four words besides numbers, names and units.
     """
     spark = docs.sparkSession
     named = lambda df, c: df.filter(F.col(c).isNotNull()).select(F.xxhash64(c).alias("text_hash"), F.col(c).alias("text"))
@@ -126,14 +135,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_te
     bits[items.select(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct().toPandas()["bit"].to_numpy("int64")] = True
 
     windows = template_windows(named(docs, text_col), sizes, spark.sparkContext.broadcast(bits)).drop("windows")
-    items = items.select("size", "hash", F.col("text_hash").alias("item_hash"), F.col("position").alias("item_position"),
+    items = items.select("plain", "size", "hash", F.col("text_hash").alias("item_hash"), F.col("position").alias("item_position"),
                          F.col("slots").alias("item_slots"), F.col("windows").alias("item_windows"))
     # Equal texts give equal windows: one of each is enough.
-    met = windows.join(items, ["size", "hash"]).dropDuplicates(["text_hash", "item_hash", "size", "position", "item_position"])
-    found = met.groupBy("text_hash", "item_hash").applyInPandas(_corresponding, "text_hash long, item_hash long, found long, changed long, windows long")
-    held = (F.col("found") >= SHARE * F.col("windows")) | (F.col("found") >= RUN_WINDOWS)
-    return found.filter(held).select("text_hash", "item_hash", (F.col("found") / F.col("windows")).alias("share"),
-                                     (F.col("changed") * 2 > F.col("found")).alias("reworded"))
+    met = windows.join(items, ["plain", "size", "hash"]).dropDuplicates(["text_hash", "item_hash", "plain", "position", "item_position"])
+    found = met.groupBy("text_hash", "item_hash").applyInPandas(_corresponding, "text_hash long, item_hash long, found long, changed long, share double")
+    held = (F.col("share") >= SHARE) | (F.col("found") >= RUN_WINDOWS)
+    return found.filter(held).select("text_hash", "item_hash", "share", (F.col("changed") * 2 > F.col("found")).alias("reworded"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

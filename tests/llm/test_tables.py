@@ -76,6 +76,13 @@ def test_leaks_are_found_where_two_numbers_become_equal(spark):
     assert [(r["share"], r["reworded"]) for r in benchmark_leaks.leaks(docs, spark.createDataFrame([(question,)], "text string")).collect()] == [(1.0, True)]
 
 
+def test_leaks_of_questions_made_of_numbers_are_found(spark):
+    question = "What is 12 * 7 + 45 - 6 * 3? Give (A) 111 (B) 120 (C) 99 (D) 87"
+    docs = spark.createDataFrame([(f"Then he asked: {question}",), (question.replace("1", "2").replace("7", "5"),)], "text string")
+    found = benchmark_leaks.leaks(docs, spark.createDataFrame([(question,)], "text string")).collect()
+    assert [(r["share"], r["reworded"]) for r in found] == [(1.0, False)]
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "b", "c", "d", None, "a"]), rng.choice([0, 1, 5, 20, 300])) for i in range(3000)]
