@@ -3,7 +3,8 @@
 Both sides are reduced to templates: numbers, capitalised words and units become typed placeholders. Windows of eight
 template words are joined on their hash. What stands in the placeholders must then correspond: where a question says
 "Anna" its copy may say "Ben", but it must say so every time; two numbers may become equal. A window with the same words throughout needs no check.
-Plain windows of eight words are joined too, so that copies of questions made mostly of numbers and names are found.
+Plain windows of eight lower-cased words are joined too, so that copies in capitals and those of questions made mostly of
+numbers and names are found.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.tables import saved
-from gustline.llm.words import groups, text_bytes, window_hashes, word_hashes
+from gustline.llm.words import groups, spaced, text_bytes, window_hashes, word_hashes
 
 WINDOW = 8
 #: Words of a template window that must be no placeholder. Questions of fewer words aren't told from ordinary text.
@@ -40,9 +42,11 @@ _unit_words = " ".join(UNITS.split()).encode()
 _UNIT_HASHES = word_hashes(np.frombuffer(_unit_words, np.uint8), np.array([0, len(_unit_words)]))[0]
 
 
-def _template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words, of the template words, and each text's first word."""
-    words, starts, firsts = word_hashes(data, offsets)
+def _template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words, of the template words, and each text's first word."""
+    data, offsets = text_bytes(texts)
+    _, starts, firsts = word_hashes(data, offsets)
+    words = word_hashes(*text_bytes(pc.utf8_lower(texts)))[0]
     letter = data[starts]
     after = data[np.minimum(starts + 1, len(data) - 1)] if len(data) else letter
     capital = (letter >= 65) & (letter <= 90) | (letter == 0xC3) & (after >= 0x80) & (after <= 0x9E)
@@ -50,9 +54,9 @@ def _template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return words, np.select(kinds, [_NUMBER, _NAME, _UNIT], words), firsts
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, sizes: list[int], wanted: np.ndarray | None):
+def _windows(texts: pa.Array, sizes: list[int], wanted: np.ndarray | None):
     """(text, plain or template, size, position, hash, windows of the text, placeholder words) of every window that the filter lets through."""
-    words, template, firsts = _template(data, offsets)
+    words, template, firsts = _template(texts)
     literal = np.r_[0, np.cumsum(template > 3)]
     counts = np.diff(firsts)
     text = np.repeat(np.arange(len(counts)), counts)
@@ -79,11 +83,10 @@ def template_windows(texts: DataFrame, sizes: list[int], wanted=None) -> DataFra
 
     def run(batches):
         for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for first, last in groups(offsets):
-                names = batch.column(0).slice(first, last - first).to_pylist()
-                rows = [(names[t], *row) for t, *row in _windows(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first],
-                                                               sizes, wanted.value if wanted else None)]
+            for first, last in groups(text_bytes(batch.column(1))[1]):
+                part = batch.slice(first, last - first)
+                names = part.column(0).to_pylist()
+                rows = [(names[t], *row) for t, *row in _windows(part.column(1), sizes, wanted.value if wanted else None)]
                 for at in range(0, len(rows), 50_000):
                     yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows[at:at + 50_000]), schema)], schema=schema)
 
@@ -125,7 +128,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_te
     nothing; reworded questions need four words besides numbers, names and units.
     """
     spark = docs.sparkSession
-    named = lambda df, c: df.filter(F.col(c).isNotNull()).select(F.xxhash64(c).alias("text_hash"), F.col(c).alias("text"))
+    named = lambda df, c: df.filter(F.col(c).isNotNull()).select(F.xxhash64(c).alias("text_hash"), spaced(F.col(c)).alias("text"))
     items = saved(template_windows(named(benchmark, item_text_col).distinct(), list(range(LITERAL, WINDOW + 1))), "questions")
     # Questions shorter than a window are one window as long as they are.
     longest = items.groupBy("text_hash").agg(F.max("size").alias("longest"))

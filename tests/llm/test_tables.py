@@ -83,6 +83,14 @@ def test_leaks_of_questions_made_of_numbers_are_found(spark):
     assert [(r["share"], r["reworded"]) for r in found] == [(1.0, False)]
 
 
+def test_leaks_are_found_in_capitals_and_other_punctuation(spark):
+    question = "Why did the écologiste - a friend of Mary's - plant so many small trees along the narrow road?"
+    copies = [question.upper(), question.title(), question.replace(" - ", "—").replace("'", "’")]
+    docs = spark.createDataFrame([(c,) for c in copies], "text string")
+    found = benchmark_leaks.leaks(docs, spark.createDataFrame([(question,)], "text string")).collect()
+    assert [(r["share"], r["reworded"]) for r in found] == [(1.0, False)] * 3
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "b", "c", "d", None, "a"]), rng.choice([0, 1, 5, 20, 300])) for i in range(3000)]
