@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import benchmark_leaks, code_search, mixing, near_copies, personal_data, quality, shards, token_counts, token_files, urls
-from gustline.llm.tables import new_folder
+from gustline.llm import benchmark_leaks, code_search, main_text, mixing, near_copies, periodic_runs, personal_data, quality, shards, token_alignment, token_counts, token_files, urls
+from gustline.llm.tables import new_folder, saved
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,32 @@ def benchmark_leaks_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_codes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten nearest binary codes of every hundredth embedding among all."""
     return code_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k).withColumnRenamed("id", "vec_id")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, its longest run, and checksums of all runs and of the text without repetitions."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.with_runs(docs.select("doc_id", "text")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    start, length, period = -F.col("longest.col2"), F.col("longest.length"), -F.col("longest.col3")
+    return found.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def token_alignment_digests(spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in every document, and how common its links are in the corpus."""
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    docs = token_alignment.with_alignment(_table(spark, data_dir, "documents").select("doc_id", "text"), a_file or os.path.join(folder, "byte_bpe_50k.json"),
+                                          b_file or os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("alignment.n_a") > 0, F.sha2("alignment.groups", 256)).otherwise("").alias("groups_sha256")
+    docs = saved(docs.select("doc_id", "alignment.n_a", "alignment.n_b", "alignment.links", digest), "alignments")
+    counted = token_alignment.with_link_counts(docs, token_alignment.link_counts(docs.select("links")))
+    return counted.select("doc_id", "n_a", "n_b", F.col("counted.n").alias("n_groups"), F.col("counted.n").alias("n_links"),
+                          "counted.n_best", "counted.count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return main_text.with_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))
