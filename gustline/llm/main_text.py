@@ -206,36 +206,40 @@ def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html
     """
     read = F.arrow_udf(_read, "struct<tree: string, slots: array<string>, free: array<boolean>>")
     match = F.arrow_udf(lambda a, b: pa.array(map(matched_slots, a.to_pylist(), b.to_pylist()), pa.list_(pa.int32())), "array<int>")
-    others = [F.col(c) for c in pages.columns if c not in (html_col, text_col)]
+    others = [c for c in pages.columns if c not in (html_col, text_col)]
     host = F.nullif(host_and_path(F.col(url_col))[0], F.lit(""))
-    parsed = saved(pages.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), host.alias("host"), read(html_col).alias("page")), "pages")
+    parsed = pages.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), host.alias("host"), read(html_col).alias("page"))
+
+    # Pages are read twice: what a template needs of them is small, so their texts are shuffled once and never saved.
+    texts = F.transform("page.slots", lambda t: F.xxhash64(t)).alias("texts")
+    shapes = saved(parsed.filter("host is not null").select("host", "page.tree", texts), "page-shapes")
+    trees = shapes.groupBy("host", "tree").agg(F.count("*").alias("n"))
+    sites = trees.groupBy("host").agg(F.max_by("tree", F.struct("n", "tree")).alias("wrapper"), F.sum("n").alias("pages"))
+    sites = saved(sites.filter(F.col("pages") >= PAGES), "sites")
 
-    trees = parsed.filter("host is not null").groupBy("host", "page.tree").agg(F.count("*").alias("n"))
-    sites = trees.groupBy("host").agg(F.max_by("tree", F.struct("n", "tree")).alias("wrapper"), F.sum("n").alias("n"))
-    sites = sites.filter(F.col("n") >= PAGES)
     # A host with a third of all pages would otherwise meet its wrapper in one task.
-    total = parsed.count()
-    hot = F.broadcast(sites.filter(F.col("n") > total * HOT).select("host", F.ceil(F.col("n") / (total * HOT)).cast("int").alias("tasks")))
+    least = shapes.count() * HOT
+    hot = F.broadcast(sites.filter(F.col("pages") > least).select("host", F.ceil(F.col("pages") / least).cast("int").alias("tasks")))
     tasks = F.coalesce("tasks", F.lit(1))
-    spread = parsed.join(hot, "host", "left").withColumn("task", F.pmod(F.xxhash64("row"), tasks).cast("int")).drop("tasks")
-
-    def for_tasks(table: DataFrame) -> DataFrame:
-        return table.join(hot, "host", "left").withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1))).drop("tasks")
 
-    met = spread.join(for_tasks(sites.drop("n")), ["host", "task"], "left")
-    slots = F.when(F.col("wrapper").isNotNull(), match("page.tree", F.coalesce("wrapper", F.lit("[]"))))
-    met = saved(met.select("row", "host", "task", "page.slots", "page.free", slots.alias("places")), "matched-pages")
+    def with_site(rows: DataFrame, site: DataFrame) -> DataFrame:
+        rows = rows.join(hot, "host", "left").withColumn("task", F.floor(F.rand(1) * tasks).cast("int")).drop("tasks")
+        site = site.join(hot, "host", "left").withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1))).drop("tasks")
+        return rows.join(site, ["host", "task"], "left")
 
-    texts = met.filter("places is not null").select("host", F.explode(F.arrays_zip("places", F.transform("slots", lambda t: F.xxhash64(t)).alias("text"))).alias("slot"))
-    texts = texts.select("host", F.col("slot.places").alias("place"), F.col("slot.text").alias("text")).filter("place >= 0")
-    common = texts.groupBy("host", "place", "text").agg(F.count("*").alias("n")).join(sites.select("host", F.col("n").alias("pages")), "host")
+    placed = with_site(shapes, sites).filter("wrapper is not null").select("host", "pages", F.arrays_zip(match("tree", "wrapper").alias("place"), "texts").alias("slots"))
+    placed = placed.select("host", "pages", F.inline("slots").alias("place", "text")).filter("place >= 0")
+    common = placed.groupBy("host", "place", "text").agg(F.count("*").alias("n"), F.first("pages").alias("pages"))
     common = common.filter((F.col("n") >= PAGES) & (F.col("n") > F.col("pages") * SHARE))
     template = common.groupBy("host").agg(F.collect_list(F.struct("place", "text")).alias("template"))  # at most one text a slot
-
-    rows = met.join(for_tasks(template), ["host", "task"], "left")
-    found = F.filter(F.arrays_zip("slots", "free", F.coalesce("places", F.expr("transform(slots, x -> -1)")).alias("places")), lambda s: s["free"])
-    rows = rows.select("row", found.alias("found"), F.coalesce("template", F.expr("array()").cast(template.schema["template"].dataType)).alias("template"))
-    varying = F.filter("found", lambda s: ~F.array_contains("template", F.struct(s["places"].alias("place"), F.xxhash64(s["slots"]).alias("text"))))
-    content = F.when(F.size(varying) > 0, varying).otherwise(F.col("found"))
-    text = F.array_join(F.transform(content, lambda s: s["slots"]), " ")
-    return rows.select(*(F.col(f"row.`{c}`") for c in pages.columns if c not in (html_col, text_col)), text.alias(text_col))
+    template = saved(sites.join(template, "host").select("host", "wrapper", "template"), "templates")
+
+    rows = with_site(parsed, template)
+    places = F.when(F.col("wrapper").isNotNull(), match("page.tree", F.coalesce("wrapper", F.lit("[]")))).otherwise(F.array().cast("array<int>"))
+    slots = F.filter(F.arrays_zip(F.col("page.slots").alias("text"), F.col("page.free").alias("free"), places.alias("place")), lambda s: s["free"])
+    rows = rows.select("row", "template", slots.alias("slots"))
+    fixed = lambda s: F.array_contains("template", F.struct(s["place"].alias("place"), F.xxhash64(s["text"]).alias("text")))
+    varying = F.filter("slots", lambda s: ~F.coalesce(fixed(s), F.lit(False)))
+    content = F.when(F.size(varying) > 0, varying).otherwise(F.col("slots"))
+    text = F.array_join(F.transform(content, lambda s: s["text"]), " ")
+    return rows.select(*(F.col(f"row.`{c}`") for c in others), text.alias(text_col))

@@ -105,7 +105,7 @@ def _aligner(definition: str, model: bytes) -> Aligner:
 
 
 def with_alignment(docs: DataFrame, a_file: str, b_file: str, text_col: str = "text", out_col: str = "alignment") -> DataFrame:
-    """``docs`` with the alignment of each whole text, a space before it, as a struct; a column of that name is replaced.
+    """``docs`` with the alignment of each whole text, a space before it, as a struct in place of the text; a column named ``out_col`` is replaced.
 
     ``n_a`` and ``n_b`` count tokens. ``groups`` lists the ids in order, like ``a1,a2|b1;a3|b2,b3``. ``links`` holds the pair of ids
     that end each group, for ``link_counts`` and ``with_link_counts``. ``a_file`` is a byte-level BPE file of ``tokenizers``, ``b_file`` a
@@ -115,16 +115,21 @@ def with_alignment(docs: DataFrame, a_file: str, b_file: str, text_col: str = "t
     with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
         files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
-    @F.arrow_udf(ALIGNED)
-    def align(texts: pa.Array) -> pa.Array:
-        aligner, rows = _aligner(*files.value), []
-        for first, last in groups(text_bytes(texts)[1], 1 << 20):
-            rows += aligner.align(texts.slice(first, last - first).to_pylist())
-        n_a, n_b, told, links = zip(*rows) if rows else [()] * 4
-        return pa.StructArray.from_arrays([pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(told, pa.string()),
-                                           pa.array(links, pa.binary())], ["n_a", "n_b", "groups", "links"])
-
-    return docs.withColumn(out_col, align(text_col))
+    def align(batches):
+        aligner = _aligner(*files.value)
+        for batch in batches:
+            for first, last in groups(text_bytes(batch.column("_text"))[1], 1 << 20):  # the output is several times as large as the text
+                part = batch.slice(first, last - first)
+                n_a, n_b, told, links = zip(*aligner.align(part.column("_text").to_pylist()))
+                found = pa.StructArray.from_arrays([pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(told, pa.string()),
+                                                    pa.array(links, pa.binary())], ["n_a", "n_b", "groups", "links"])
+                yield pa.RecordBatch.from_arrays([part.column("row"), found], ["row", "found"])
+
+    others = [c for c in docs.columns if c not in (text_col, out_col)]
+    row = F.struct(F.lit(0).alias("_"), *others)
+    rows = docs.select(row.alias("row"), F.col(text_col).alias("_text"))
+    found = rows.mapInArrow(align, f"row {rows.schema['row'].dataType.simpleString()}, found {ALIGNED}")
+    return found.select(*(F.col(f"row.`{c}`") for c in others), F.col("found").alias(out_col))
 
 
 def _links(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
