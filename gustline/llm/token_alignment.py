@@ -27,7 +27,7 @@ from gustline.llm.words import groups, text_bytes
 
 ALIGNED = "struct<n_a: long, n_b: long, groups: string, links: binary>"
 #: Of phrases whose alignment is kept.
-CACHED_CHARACTERS = 5_000_000
+CACHED_CHARACTERS = 3_000_000
 #: Before spaces that follow another visible character and lead to one: neither tokenizer has a token across such a place.
 _CUT = re.compile(r"(?<=\S)(?= +[^ ])")
 
@@ -118,7 +118,7 @@ def with_alignment(docs: DataFrame, a_file: str, b_file: str, text_col: str = "t
     def align(batches):
         aligner = _aligner(*files.value)
         for batch in batches:
-            for first, last in groups(text_bytes(batch.column("_text"))[1], 1 << 20):  # the output is several times as large as the text
+            for first, last in groups(text_bytes(batch.column("_text"))[1], 1 << 18):  # the output is several times as large as the text
                 part = batch.slice(first, last - first)
                 n_a, n_b, told, links = zip(*aligner.align(part.column("_text").to_pylist()))
                 found = pa.StructArray.from_arrays([pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(told, pa.string()),
