@@ -10,8 +10,6 @@ columns.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +27,6 @@ LINEAR_KEYWORDS = ("speed", "u_unit", "v_unit", "gust", "air_density", "surface_
 # Calendar columns left out of the 'linear' set.
 LINEAR_DROPPED_CALENDAR = ("year", "day")
 FEATURE_SETS = ("all", "near", "physical", "linear")
-# Name of a per-cell pivot column: ``{source}_g{cell}_{measure}``.
-PIVOT_COLUMN = re.compile(r"^[a-z]+_g[0-9]+_")
 
 
 def with_derived(weather: DataFrame, source: str) -> DataFrame:
@@ -155,7 +151,7 @@ def feature_set(columns: list[str], name: str) -> list[str]:
     lead = lead_columns(columns)
     calendar = [c for c in columns if c in CALENDAR_FEATURES]
     if name == "all":
-        chosen = set(calendar + lead + near + [c for c in columns if PIVOT_COLUMN.match(c)])
+        chosen = set(columns)
     elif name == "near":
         chosen = set(calendar + lead + near)
     elif name == "physical":
@@ -168,6 +164,53 @@ def feature_set(columns: list[str], name: str) -> list[str]:
     return [c for c in columns if c in chosen]
 
 
+def plant_layout(groups: DataFrame, cells: DataFrame) -> DataFrame:
+    """What set ``all`` knows beyond ``near``: per group, the blocks of features that it takes from its plant, in order.
+
+    A block is a single cell that serves any group of the plant (``kind`` is the cell's source), or the nearby statistics of another group
+    of the plant (``kind`` is ``near``). So the width grows with the plant, never with the fleet. ``groups`` has ``group_id`` and
+    ``plant_id``, ``cells`` has ``group_id``, ``source`` and ``grid_id``.
+    """
+    groups = groups.select("group_id", "plant_id").distinct()
+    single = cells.join(groups, "group_id").select("plant_id", F.lit(None).cast("bigint").alias("owner"), F.col("source").alias("kind"),
+                                                   F.concat_ws("_g", "source", "grid_id").alias("block"))
+    served = cells.groupBy("group_id").agg(F.count_distinct("source").alias("n")).filter(F.col("n") > 1)
+    others = groups.join(served, "group_id").select("plant_id", F.col("group_id").alias("owner"), F.lit("near").alias("kind"),
+                                                    F.concat(F.lit("group"), "group_id").alias("block"))
+    blocks = groups.join(single.union(others).distinct(), "plant_id").filter("owner is null or owner <> group_id")
+    return blocks.groupBy("group_id", "plant_id").agg(F.array_sort(F.collect_list(F.struct("block", "kind"))).alias("blocks"))
+
+
+def plant_feature_names(layout: DataFrame, names: dict[str, list[str]]) -> DataFrame:
+    """(group_id, names): the features of each group's blocks. ``names`` lists the features of a block of each kind."""
+    known = F.create_map(*[x for kind, columns in names.items() for x in (F.lit(kind), F.array(*map(F.lit, columns)))])
+    of_block = lambda b: F.transform(F.element_at(known, b["kind"]), lambda n: F.concat_ws("_", b["block"], n))
+    return layout.select("group_id", F.flatten(F.transform("blocks", of_block)).alias("names"))
+
+
+def plant_features(layout: DataFrame, near: DataFrame, weather: dict[str, DataFrame], names: dict[str, list[str]]) -> DataFrame:
+    """(group_id, forecast_kst_dtm, plant_features): the values that ``plant_feature_names`` names, null where a block has none for the hour.
+
+    ``near`` holds nearby statistics per group and hour, ``weather`` each source's rows per cell and hour, with the columns of ``names``.
+    """
+    def values(kind: str) -> F.Column:
+        return F.array(*[F.expr(finite_sql(c)).cast("double") for c in names[kind]]).alias("values")
+
+    wanted = layout.select("plant_id", F.explode("blocks").alias("b")).select("plant_id", "b.block").distinct()
+    parts = [near.select(F.concat(F.lit("group"), "group_id").alias("block"), "forecast_kst_dtm", values("near"))]
+    parts += [rows.select(F.concat(F.lit(f"{source}_g"), "grid_id").alias("block"), "forecast_kst_dtm", values(source))
+              for source, rows in weather.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.union(part)
+    hours = rows.join(wanted, "block").groupBy("plant_id", "forecast_kst_dtm").agg(
+        F.map_from_entries(F.collect_list(F.struct("block", "values"))).alias("known"))
+    widths = F.create_map(*[x for kind, columns in names.items() for x in (F.lit(kind), F.lit(len(columns)))])
+    nothing = lambda b: F.array_repeat(F.lit(None).cast("double"), F.element_at(widths, b["kind"]))
+    blocks = F.transform("blocks", lambda b: F.coalesce(F.try_element_at("known", b["block"]), nothing(b)))
+    return hours.join(layout, "plant_id").select("group_id", "forecast_kst_dtm", F.flatten(blocks).alias("plant_features"))
+
+
 def grid_pivot(weather: DataFrame, source: str, cells: list[int], measures: list[str]) -> DataFrame:
     """One wide row per hour with a ``{source}_g{cell}_{measure}`` column for every cell and measure.
 

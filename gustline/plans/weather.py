@@ -207,19 +207,30 @@ def weather_feature_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     return features
 
 
+def plant_blocks(t: Tables, features: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], dict[str, list[str]]]:
+    """The layout of plant features, each source's rows with derived measures, and the names of a block's features by kind."""
+    weather = {source: ft.with_derived(resolve_weather(t.weather(source))[0], source) for source in WEATHER_SOURCES}
+    names = {"near": [c for c in features.columns if "_near_" in c], **{source: measure_columns(rows) for source, rows in weather.items()}}
+    return ft.plant_layout(t.metering_groups, t.group_cells.filter(F.col("source").isin(*WEATHER_SOURCES)).distinct()), weather, names
+
+
 def feature_set_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature names of each named set per group, with their position in the set.
 
-    Sets are defined on column names only, so the catalog is derived from the
-    feature table's schema and the groups that have cells in both sources.
+    The sets ``near``, ``physical`` and ``linear`` are the same for every group that has cells in both sources. ``all`` goes on with the
+    cells and the other groups of the group's plant.
     """
     t = Tables(spark, data_dir)
-    columns = [c for c in build_features(t).columns if c not in ("group_id", "forecast_kst_dtm")]
+    features = build_features(t)
+    columns = [c for c in features.columns if c not in ("group_id", "forecast_kst_dtm")]
     entries = [(name, i + 1, col) for name in ft.FEATURE_SETS for i, col in enumerate(ft.feature_set(columns, name))]
     arr = F.array(*[F.struct(F.lit(s).alias("feature_set"), F.lit(i).alias("position"), F.lit(c).alias("feature"))
                     for s, i, c in entries])
     groups = _cells(t, "ldaps").select("group_id").intersect(_cells(t, "gfs").select("group_id"))
-    return groups.select("group_id", F.inline(arr))
+    layout, _, names = plant_blocks(t, features)
+    of_plant = ft.plant_feature_names(layout, names).join(groups, "group_id").select("group_id", F.posexplode("names").alias("position", "feature"))
+    return groups.select("group_id", F.inline(arr)).union(
+        of_plant.select("group_id", F.lit("all"), F.col("position") + len(columns) + 1, "feature"))
 
 
 def feature_store_resume(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

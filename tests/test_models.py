@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.operators import features, linear
 from gustline.operators import models as md
 from gustline.plans import models
 from gustline.plans.labels import early_stop, labels_table
@@ -11,44 +12,32 @@ from gustline.sources.tables import Tables
 from tests.conftest import sf_dir
 
 
-def _frame(spark, n=240, seed=7, with_nulls=False):
-    rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n, 3))
-    x[:, 2] = x[:, 0] * 0.5 + rng.normal(scale=0.1, size=n)
-    y = 0.3 + 0.2 * x[:, 0] - 0.1 * x[:, 1] + rng.normal(scale=0.05, size=n)
-    rows = []
-    for i in range(n):
-        a, b, c = (float(v) for v in x[i])
-        if with_nulls and i % 17 == 0:
-            b = None
-        if with_nulls and i % 23 == 0:
-            c = float("nan")
-        rows.append((1, i, a, b, c, float(y[i])))
-    return spark.createDataFrame(rows, "group_id long, forecast_kst_dtm long, a double, b double, c double, y double"), x, y
-
-
-def test_ridge_matches_the_closed_form(spark):
-    df, x, y = _frame(spark)
-    stats = md.feature_statistics(df, ["a", "b", "c"], standardize=True)
-    data = md.with_feature_vector(df, stats, ["a", "b", "c"], standardize=True)
-    n = len(y)
-    model = md.ridge(100.0, float(np.std(y)), n).fit(data)
-    z = (x - x.mean(axis=0)) / x.std(axis=0)
-    w = np.linalg.solve(z.T @ z + 100.0 * np.eye(3), z.T @ (y - y.mean()))
-    assert np.allclose(model.coefficients.toArray(), w, atol=1e-8)
-    assert abs(model.intercept - y.mean()) < 1e-8
-
-
-def test_medians_interpolate_and_come_from_training_rows_only(spark):
-    rows = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 3.0), (1, 10.0), (1, None), (1, float("nan"))],
-                                 "group_id long, a double")
-    stats = md.feature_statistics(rows, ["a"], standardize=True).first()
-    assert stats["median"] == [2.5]
-    imputed = [1.0, 2.0, 3.0, 10.0, 2.5, 2.5]
-    assert stats["mean"][0] == pytest.approx(np.mean(imputed))
-    assert stats["std"][0] == pytest.approx(np.std(imputed))
-    constant = spark.createDataFrame([(1, 4.0), (1, 4.0)], "group_id long, a double")
-    assert md.feature_statistics(constant, ["a"], standardize=True).first()["std"] == [1.0]
+def test_ridge_matches_the_closed_form_in_every_group_and_set(spark, monkeypatch):
+    monkeypatch.setattr(linear, "SLICE_HOURS", 50)  # so that a group's sums come from several tasks
+    monkeypatch.setattr(linear, "MEDIAN_FEATURES", 2)
+    rng, rows, want = np.random.default_rng(7), [], {}
+    start, sets = dt.datetime(2024, 1, 1), {"all": None, "some": [2, 0], "constant": [3]}
+    for group, n in ((1, 240), (2, 77), (3, 1)):
+        x = np.column_stack([rng.normal(1e5, 500, n), rng.normal(size=n), rng.normal(2000, 1, n), np.full(n, 7.0)])
+        y = 0.3 + 2e-4 * (x[:, 0] - 1e5) - 0.1 * x[:, 1] + rng.normal(scale=0.05, size=n)
+        x[rng.random((n, 4)) < 0.1] = np.nan
+        rows += [(group, start + dt.timedelta(hours=i), [None if np.isnan(v) else float(v) for v in r], float(t)) for i, (r, t) in enumerate(zip(x, y))]
+        medians = np.array([np.median(c[~np.isnan(c)]) if not np.isnan(c).all() else 0 for c in x.T])
+        full = np.where(np.isnan(x), medians, x)
+        for name, places in sets.items():
+            part = full[:, places or slice(None)]
+            z = (part - part.mean(0)) / np.where(part.std(0) > 0, part.std(0), 1)
+            want[group, name] = y.mean() + z @ np.linalg.solve(z.T @ z + 100.0 * np.eye(z.shape[1]), z.T @ (y - y.mean()))
+    train = spark.createDataFrame(rows, "group_id long, forecast_kst_dtm timestamp_ntz, features array<double>, y double")
+    centred = linear.centred(train, linear.training_medians(train))
+    got = linear.linear_predictions(centred, linear.fit_ridge(centred, sets, 100.0)).orderBy("forecast_kst_dtm").collect()
+    for (group, name), values in want.items():
+        assert np.allclose([r["prediction"] for r in got if (r["group_id"], r["feature_set"]) == (group, name)], values, atol=1e-8)
+
+
+def test_medians_interpolate_and_skip_missing_values(spark):
+    rows = spark.createDataFrame([(1, [v, None]) for v in (1.0, 2.0, 3.0, 10.0, None, None)] + [(2, [4.0, 5.0])], "group_id long, features array<double>")
+    assert {r["group_id"]: r["medians"] for r in linear.training_medians(rows).collect()} == {1: [2.5, 0.0], 2: [4.0, 5.0]}
 
 
 def test_early_stop_rule(spark):
@@ -70,13 +59,6 @@ def test_checkpoints():
     assert md.checkpoints(100, 50) == [50, 100]
 
 
-def test_vectors_are_dense_and_finite(spark):
-    df, _, _ = _frame(spark, n=30, with_nulls=True)
-    stats = md.feature_statistics(df, ["a", "b", "c"])
-    vecs = md.with_feature_vector(df, stats, ["a", "b", "c"]).select("features").collect()
-    assert all(np.isfinite(r[0].toArray()).all() and len(r[0]) == 3 for r in vecs)
-
-
 def _few_features(t):
     """A feature table with one weather column and no hour divisible by seven."""
     hours = t.meter_readings.select("group_id", F.col("kst_dtm").alias("forecast_kst_dtm")).union(
@@ -157,3 +139,38 @@ def test_holdout_keeps_labelled_hours_without_weather(spark):
     want = labels_table(t).filter(F.col("filled").isNotNull() & (F.col("kst_dtm") >= F.lit(cut).cast("timestamp_ntz"))).groupBy("group_id").count()
     want = {r["group_id"]: r["count"] for r in want.collect()}
     assert {r["group_id"]: r["valid_rows"] for r in rows.collect() if r["valid_rows"]} == want
+
+
+def test_feature_sets_widen_and_start_from_the_ridge_backtest(spark, scratch):
+    data = sf_dir("sf0.001")
+    built = models._materialize(spark, models.build_features(Tables(spark, data)), f"{scratch}/features")
+    rows = models.feature_set_comparison(spark, data, out_dir=f"{scratch}/sets", features=built).collect()
+    ridge = {r["group_id"]: r for r in models.ridge_holdout_backtest(spark, data, features=built).collect()}
+    scores = {(r["group_id"], r["feature_set"]): r for r in rows}
+    assert len(scores) == len(rows) == 4 * len(ridge)
+    for group, alone in ridge.items():
+        sets = [scores[group, name] for name in ("linear", "physical", "near", "all")]
+        counts = [r["feature_count"] for r in sets]
+        assert counts == sorted(set(counts)) and counts[0] == alone["feature_count"]
+        assert {r["evaluated_rows"] for r in sets} == {alone["evaluated_rows"]}
+        if alone["score"] is not None:
+            assert sets[0]["score"] == pytest.approx(alone["score"]) and sets[0]["gain"] == 0
+            assert all(r["gain"] == pytest.approx(r["score"] - alone["score"]) for r in sets)
+    names = spark.read.parquet(f"{scratch}/sets/feature_names").collect()
+    assert {(r["group_id"], r["feature_set"]): len(set(r["features"])) for r in names} == {k: r["feature_count"] for k, r in scores.items()}
+
+
+def test_plant_features_hold_other_groups_and_single_cells(spark):
+    groups = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "group_id long, plant_id long")
+    cells = spark.createDataFrame([(1, "gfs", 5), (2, "gfs", 5), (1, "ldaps", 9), (2, "ldaps", 4), (3, "ldaps", 4)], "group_id long, source string, grid_id long")
+    at = dt.datetime(2024, 1, 1)
+    near = spark.createDataFrame([(1, at, 0.1), (2, at, 0.2), (3, at, 0.3)], "group_id long, forecast_kst_dtm timestamp_ntz, n double")
+    weather = {"gfs": spark.createDataFrame([(5, at, 50.0, float("nan"))], "grid_id long, forecast_kst_dtm timestamp_ntz, a double, b double"),
+               "ldaps": spark.createDataFrame([(4, at, 40.0), (6, at, 60.0)], "grid_id long, forecast_kst_dtm timestamp_ntz, c double")}
+    names = {"near": ["n"], "gfs": ["a", "b"], "ldaps": ["c"]}
+    layout = features.plant_layout(groups, cells)
+    named = {r["group_id"]: r["names"] for r in features.plant_feature_names(layout, names).collect()}
+    values = {r["group_id"]: r["plant_features"] for r in features.plant_features(layout, near, weather, names).collect()}
+    assert {g: dict(zip(named[g], values[g], strict=True)) for g in named} == {
+        1: {"gfs_g5_a": 50.0, "gfs_g5_b": None, "group2_n": 0.2, "ldaps_g4_c": 40.0, "ldaps_g9_c": None},
+        2: {"gfs_g5_a": 50.0, "gfs_g5_b": None, "group1_n": 0.1, "ldaps_g4_c": 40.0, "ldaps_g9_c": None}, 3: {"ldaps_g4_c": 40.0}}
