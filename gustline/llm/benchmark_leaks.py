@@ -12,10 +12,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.tables import saved
@@ -93,31 +92,43 @@ def template_windows(texts: DataFrame, sizes: list[int], wanted=None) -> DataFra
     return texts.mapInArrow(run, _ROWS)
 
 
-def _corresponding(frame: pd.DataFrame) -> pd.DataFrame:
-    """Windows of one text that one question has too, kept where the placeholder words correspond."""
+def _corresponding(rows: list[dict]) -> dict:
+    """How many windows of a question one text holds, from those with equal hashes: kept where the placeholder words correspond."""
     runs, found, changed, windows = defaultdict(list), {True: set(), False: set()}, set(), {}
-    for row in frame.itertuples():
-        windows[row.plain] = row.item_windows
-        if row.plain:
-            found[True].add(row.item_position)
+    for row in rows:
+        windows[row["plain"]] = row["item_windows"]
+        if row["plain"]:
+            found[True].add(row["item_position"])
         else:
-            runs[row.position - row.item_position].append(row)
-    for rows in runs.values():
+            runs[row["position"] - row["item_position"]].append((row["item_position"], list(zip(row["item_slots"], row["slots"]))))
+    for run in runs.values():
         said = defaultdict(Counter)
-        for row in rows:
-            for item, text in zip(row.item_slots, row.slots):
+        for _, pairs in run:
+            for item, text in pairs:
                 said[item][text] += 1
-        says = {item: texts.most_common(1)[0][0] for item, texts in said.items()}
-        for row in rows:
-            pairs = list(zip(row.item_slots, row.slots))
+        says = {item: max(texts.items(), key=lambda t: (t[1], t[0]))[0] for item, texts in said.items()}
+        for position, pairs in run:
             same = all(a == b for a, b in pairs)
             if same or all(says[a] == b for a, b in pairs):
-                found[False].add(row.item_position)
+                found[False].add(position)
                 if not same:
-                    changed.add(row.item_position)
-    one = frame.iloc[0]
-    return pd.DataFrame({"text_hash": [one["text_hash"]], "item_hash": [one["item_hash"]], "found": [len(found[True] | found[False])],
-                         "changed": [len(changed - found[True])], "share": [max(len(found[plain]) / n for plain, n in windows.items())]})
+                    changed.add(position)
+    return {"found": len(found[True] | found[False]), "changed": len(changed - found[True]),
+            "share": max(len(found[plain]) / n for plain, n in windows.items())}
+
+
+def _telling_windows(items: DataFrame, windows: DataFrame) -> DataFrame:
+    """The windows of each question of which a text that holds it must have at least one: its rarest in the documents.
+
+    If a question of n places counts as found only with k of them, its n - k + 1 rarest places can't all be missing. So a phrase that
+    many questions and documents share leads to no comparison. ``least`` is k.
+    """
+    keys = ["plain", "size", "hash"]
+    seen = items.select(*keys).distinct().join(windows.groupBy(*keys).agg(F.count("*").alias("n")), keys)
+    places = items.join(seen, keys, "left").groupBy("item_hash", "least", "item_position").agg(F.sum(F.coalesce("n", F.lit(0))).alias("n"))
+    of_item = Window.partitionBy("item_hash")
+    places = places.withColumns({"turn": F.row_number().over(of_item.orderBy("n", "item_position")), "places": F.count("*").over(of_item)})
+    return items.join(places.filter("turn <= places - least + 1").select("item_hash", "item_position"), ["item_hash", "item_position"])
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text_col: str = "text") -> DataFrame:
@@ -125,7 +136,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_te
 
     ``share`` is the part of the question's windows found, plain or template, whichever is more; ``reworded`` tells whether
     numbers, names or units differ in most of them. Null and empty texts, and questions of fewer than four words, match
-    nothing; reworded questions need four words besides numbers, names and units.
+    nothing; reworded questions need four words besides numbers, names and units. Repeated rows on either side count once, and other columns aren't looked at.
     """
     spark = docs.sparkSession
     named = lambda df, c: df.filter(F.col(c).isNotNull()).select(F.xxhash64(c).alias("text_hash"), spaced(F.col(c)).alias("text"))
@@ -137,12 +148,25 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_te
     bits = np.zeros(FILTER_BITS, bool)
     bits[items.select(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct().toPandas()["bit"].to_numpy("int64")] = True
 
-    windows = template_windows(named(docs, text_col), sizes, spark.sparkContext.broadcast(bits)).drop("windows")
+    windows = saved(template_windows(named(docs, text_col), sizes, spark.sparkContext.broadcast(bits)).drop("windows"), "windows")
     items = items.select("plain", "size", "hash", F.col("text_hash").alias("item_hash"), F.col("position").alias("item_position"),
                          F.col("slots").alias("item_slots"), F.col("windows").alias("item_windows"))
+    least = items.groupBy("item_hash").agg(F.least(F.lit(RUN_WINDOWS), F.min(F.ceil(F.col("item_windows") * SHARE - 1e-9))).cast("int").alias("least"))
+    items = saved(items.join(least, "item_hash"), "questions")
+    keys = ["plain", "size", "hash"]
+    pairs = windows.join(_telling_windows(items, windows), keys).select("text_hash", "item_hash").distinct()
+    met = pairs.join(items, "item_hash").join(windows, ["text_hash", *keys])
     # Equal texts give equal windows: one of each is enough.
-    met = windows.join(items, ["plain", "size", "hash"]).dropDuplicates(["text_hash", "item_hash", "plain", "position", "item_position"])
-    found = met.groupBy("text_hash", "item_hash").applyInPandas(_corresponding, "text_hash long, item_hash long, found long, changed long, share double")
+    rows = F.collect_set(F.struct("plain", "position", "item_position", "item_windows", "slots", "item_slots")).alias("rows")
+    met = met.groupBy("text_hash", "item_hash", "least").agg(rows)
+    met = met.filter(F.size(F.array_distinct(F.transform("rows", lambda r: r["item_position"]))) >= F.col("least"))
+
+    @F.arrow_udf("struct<found: long, changed: long, share: double>")
+    def compare(column: pa.Array) -> pa.Array:
+        names = [("found", pa.int64()), ("changed", pa.int64()), ("share", pa.float64())]
+        return pa.array([_corresponding(rows.as_py()) for rows in column], pa.struct(names))
+
+    found = met.select("text_hash", "item_hash", compare("rows").alias("found")).select("text_hash", "item_hash", "found.*")
     held = (F.col("share") >= SHARE) | (F.col("found") >= RUN_WINDOWS)
     return found.filter(held).select("text_hash", "item_hash", "share", (F.col("changed") * 2 > F.col("found")).alias("reworded"))
 

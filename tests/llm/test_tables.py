@@ -70,6 +70,45 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert all(share < 1 for share in shares)
 
 
+def test_leaks_match_a_comparison_of_every_text_with_every_question(spark):
+    rng = random.Random(12)
+    words = "the old men of that town went to see how many small boats lay near their long wooden pier in March while Anna sold 12 or 15 kg".split()
+    phrase = "which of the following statements about the history of this place is most likely".split()
+    questions = [" ".join(phrase[rng.randrange(3):] + rng.choices(words, k=rng.randrange(25))) for _ in range(40)]
+    texts = []
+    for _ in range(120):
+        part = rng.choice(questions).split()
+        part = part[rng.randrange(4):len(part) - rng.randrange(8)]
+        part = [rng.choice(["Ben", "Eve"]) if w == "Anna" and rng.random() < 0.5 else "30" if w == "12" and rng.random() < 0.5 else w for w in part]
+        texts.append(" ".join(rng.choices(words, k=rng.randrange(9)) + phrase + part + rng.choices(words, k=rng.randrange(9))))
+    texts.append(texts[0])
+
+    def windows(text):
+        columns = benchmark_leaks.pa.array([text])
+        rows = list(benchmark_leaks._windows(columns, list(range(benchmark_leaks.LITERAL, benchmark_leaks.WINDOW + 1)), None))
+        size = max((r[2] for r in rows), default=0)
+        return rows, size
+
+    want, by_hash = set(), {}
+    for text in set(texts):
+        by_hash[text] = defaultdict(list)
+        for row in windows(text)[0]:
+            by_hash[text][row[1], row[2], row[4]].append(row)
+    for question in questions:
+        own, size = windows(question)
+        for text, held in by_hash.items():
+            rows = [{"plain": a[1], "position": b[3], "item_position": a[3], "item_windows": a[5], "slots": b[6], "item_slots": a[6]}
+                    for a in own if a[2] == size for b in held.get((a[1], a[2], a[4]), [])]
+            found = benchmark_leaks._corresponding(rows) if rows else {"share": 0, "found": 0}
+            if found["share"] >= benchmark_leaks.SHARE or found["found"] >= benchmark_leaks.RUN_WINDOWS:
+                want.add((text, question, round(found["share"], 9)))
+    docs, items = (spark.createDataFrame([(t,) for t in x], "text string") for x in (texts, questions))
+    hashed = {r["h"]: r["text"] for r in docs.union(items).select("text", F.xxhash64("text").alias("h")).collect()}
+    got = benchmark_leaks.leaks(docs, items).collect()
+    assert len(got) == len(want) and {(hashed[r["text_hash"]], hashed[r["item_hash"]], round(r["share"], 9)) for r in got} == want
+    assert 20 < len(want) < 4000
+
+
 def test_leaks_are_found_where_two_numbers_become_equal(spark):
     question = "A baker fills 12 trays with warm rolls and sells 5 of them before noon so how many of the other 7 are left at night"
     docs = spark.createDataFrame([(question.replace("12", "9").replace(" 5 ", " 9 ").replace(" 7 ", " 4 "),)], "text string")
