@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import accumulate, chain, compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +39,13 @@ def byte_letters() -> dict[str, int]:
     return {**{chr(b): b for b in visible}, **{chr(256 + i): b for i, b in enumerate(others)}}
 
 
-def aligned_slices(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> list[tuple[int, int, int, int]]:
-    """First and last (exclusive) token of A and of B in each group, from the byte lengths of both sides' tokens, which must spell the same bytes."""
+def common_ends(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> list[tuple[int, int, int]]:
+    """Where tokens of both sides end together: the byte offset, and the number of A and of B tokens up to it.
+
+    The sizes are the byte lengths of both sides' tokens, which must spell the same bytes.
+    """
     a_ends, b_ends = dict(zip(accumulate(a_sizes), count(1))), dict(zip(accumulate(b_sizes), count(1)))
-    groups, i, j = [], 0, 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        groups.append((i, i := a_ends[end], j, j := b_ends[end]))
-    return groups
+    return [(end, a_ends[end], b_ends[end]) for end in sorted(a_ends.keys() & b_ends.keys())]
 
 
 class Aligner:
@@ -69,32 +69,49 @@ class Aligner:
         self.by_phrase = (parts["normalizer"] is None and splits.get("type") == "ByteLevel" and splits["use_regex"]
                           and not any("▁" in p.lstrip("▁") for p in pieces) and self.b.decode(self.b.encode("a  b ")) == "a  b ")
         self.written = list(map(str, range(max(len(self.a_bytes), len(pieces)))))
-        self.known: dict[str, tuple] = {}
+        self.a_sizes, self.b_sizes = (list(map(len, x)) for x in (self.a_bytes, self.b_bytes))
+        self.known: dict[str, tuple[int, int, str, bytes]] = {}
+        self.unlike: set[str] = set()  # phrases that a tokenizer doesn't give back byte by byte
         self.room = CACHED_CHARACTERS
 
     def _learn(self, phrases: list[str]) -> None:
-        """Align phrases, each with a space before it."""
-        left = self.a.encode_batch_fast(phrases, add_special_tokens=False)
-        for phrase, a, b in zip(phrases, left, self.b.encode([p[1:] for p in phrases], num_threads=1)):
-            a = a.ids
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            fits = b"".join(a_bytes) == phrase.encode() == b"".join(b_bytes)
-            cut = aligned_slices(map(len, a_bytes), map(len, b_bytes)) if fits else []
-            a_told, b_told = [self.written[i] for i in a], [self.written[i] for i in b]
-            told = ";".join([f"{','.join(a_told[i:k])}|{','.join(b_told[j:m])}" for i, k, j, m in cut])
-            self.known[phrase] = fits, len(a), len(b), told, array("q", [a[k - 1] << 32 | b[m - 1] for _, k, _, m in cut]).tobytes()
+        """Align phrases, each with a space before it, as one text."""
+        left = [x.ids for x in self.a.encode_batch_fast(phrases, add_special_tokens=False)]
+        right, spelled = self.b.encode([p[1:] for p in phrases], num_threads=1), [p.encode() for p in phrases]
         self.room -= sum(map(len, phrases))
+        fits = [b"".join([self.b_bytes[i] for i in b]) == s and b"".join([self.a_bytes[i] for i in a]) == s for a, b, s in zip(left, right, spelled)]
+        self.unlike.update(p for p, fit in zip(phrases, fits) if not fit)
+        self.known.update((p, (0, 0, "", b"")) for p, fit in zip(phrases, fits) if not fit)
+        phrases, left, right, spelled = (list(compress(x, fits)) for x in (phrases, left, right, spelled))
+        a, b, written = list(chain.from_iterable(left)), list(chain.from_iterable(right)), self.written
+        told, links, groups_until, i, j = [], array("q"), {0: 0}, 0, 0
+        for end, k, m in common_ends([self.a_sizes[x] for x in a], [self.b_sizes[x] for x in b]):
+            if k - i == 1 == m - j:
+                told.append(f"{written[a[i]]}|{written[b[j]]}")
+            else:
+                told.append(f"{','.join([written[x] for x in a[i:k]])}|{','.join([written[x] for x in b[j:m]])}")
+            links.append(a[k - 1] << 32 | b[m - 1])
+            groups_until[end] = len(told)
+            i, j = k, m
+        links, first = links.tobytes(), 0
+        for phrase, x, y, end in zip(phrases, left, right, accumulate(map(len, spelled))):
+            last = groups_until[end]
+            self.known[phrase] = len(x), len(y), ";".join(told[first:last]), links[8 * first:8 * last]
+            first = last
 
     def align(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
         """Number of A and of B tokens, groups as text, and links as 64-bit integers, A's id in the upper half."""
         if self.room < 0:
-            self.known, self.room = {}, CACHED_CHARACTERS
+            self.known, self.unlike, self.room = {}, set(), CACHED_CHARACTERS
         split = [[] if not t else _CUT.split(f" {t}") if self.by_phrase else [f" {t}"] for t in texts]
         self._learn(list({p for phrases in split for p in phrases}.difference(self.known)))
         out = []
         for phrases in split:
-            fits, a, b, told, links = zip(*map(self.known.__getitem__, phrases)) if phrases else ((False,), *[()] * 4)
-            out.append((sum(a), sum(b), ";".join(told), b"".join(links)) if all(fits) else (0, 0, "", b""))
+            if phrases and self.unlike.isdisjoint(phrases):
+                a, b, told, links = zip(*map(self.known.__getitem__, phrases))
+                out.append((sum(a), sum(b), ";".join(told), b"".join(links)))
+            else:
+                out.append((0, 0, "", b""))
         return out
 
 
