@@ -47,15 +47,15 @@ www.library.example.org/catalogue/12 news.example.com/en/2021/politics/story blo
 university.example.org/research/papers/88 museum.example.com/exhibits/roman www.weather.example.net/forecast/today history.example.org/wiki/rivers
 m.recipes.example.com/soup/onion cooking.example.net/de/brot www.travel.example.org/fr/guide/alps hiking.example.com/trails/north
 science.example.org/article/physics/light www.health.example.net/advice/sleep hospital.example.org/departments council.example.com/services/waste
-blog.therein.example.com/en/853 www.thering.example.org/en/618 m.stinger.example.net/de/25 tionhand.example.com/fr/7
-erstand.example.org/es/414 www.endreth.example.com/en/148.html blog.outhesh.example.net/es/533 thensea.example.org/de/252
+blog.bicycles.example.com/en/touring www.carpentry.example.org/joints m.knitting.example.net/patterns/socks pottery.example.com/fr/glazes
+allotments.example.org/en/soil www.geology.example.org/minerals.html blog.beekeeping.example.net/de/19 sailing.example.org/knots
 books.example.com/review/novel music.example.org/scores/bach www.school.example.net/timetable forum.example.org/thread/1201
 code.example.com/project/readme www.maps.example.net/city/lyon archive.example.org/letters/1912 language.example.com/es/gramatica
 photos.example.net/album/spring www.sports.example.org/results/rowing chess.example.com/openings/french astronomy.example.org/planets/mars
 farmers.example.com/market/apples www.bank.example.net/branches legal.example.org/statutes/12 birds.example.com/species/heron
-m.andere.example.org/en/212 www.hering.example.net/en/9 blog.onesth.example.org/de/640/ thaton.example.org/en/977 eredin.example.net/fr/31.html
-inthere.example.org/en/5 m.leston.example.net/es/88/ www.entione.example.org/fr/703 blog.nother.example.org/en/46 aterly.example.net/en/390
-m.shendor.example.org/de/17.html www.ofthean.example.net/en/826/ heredon.example.org/es/60 blog.wasting.example.net/de/154 ontheir.example.org/en/271
+m.bakery.example.org/en/bread/rye www.orchestra.example.net/season blog.woodland.example.org/es/robles/ genealogy.example.org/parish/44 ferries.example.net/fr/horaires.html
+botany.example.org/ferns m.observatory.example.net/en/comets/ www.translation.example.org/fr/glossaire blog.canals.example.org/locks/7 painting.example.net/watercolour
+m.geometry.example.org/proofs.html www.harbour.example.net/en/tides/ folklore.example.org/de/sagen blog.weaving.example.net/looms/2 grammar.example.org/en/verbs
 railway.example.org/timetable/west www.theatre.example.net/programme poetry.example.com/authors/k philosophy.example.org/en/stoics
 """
 
