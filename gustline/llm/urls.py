@@ -27,9 +27,9 @@ class Rule(NamedTuple):
 
 #: Made-up urls of sites that sell, bet, lure or copy.
 BLOCKED = """
-cheap-pills.example.com/en/1 buy-pills.example.net/order pills-online.example.org/shop/cheap best-pills24.example.com/
+discount-tablets.example.com/en/1 buy-pills.example.net/order pills-online.example.org/shop/cheap best-pills24.example.com/
 casino-royal.example.com/bonus online-casino.example.net/en/play free-casino-spins.example.org/ casino.example.com/slots/free
-spam-farm.example.com/en/12 link-farm.example.net/page/3 spamblog.example.org/de/77 seo-farm.example.com/links
+spam-links.example.com/en/12 link-farm.example.net/page/3 spamblog.example.org/de/77 seo-farm.example.com/links
 betting-tips.example.com/win sports-bet.example.net/odds/today bet-now.example.org/fr/5 poker-bonus.example.com/join
 quick-loans.example.com/apply payday-loan.example.net/fast cash-loans.example.org/en/9 instant-credit-cash.example.com/now
 free-download-crack.example.com/serial warez.example.net/full/crack keygen-hub.example.org/dl torrent-crack.example.com/x
