@@ -2,10 +2,12 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from gustline.operators import features, linear
 from gustline.operators import models as md
+from gustline.operators import pooled
 from gustline.plans import models
 from gustline.plans.labels import early_stop, labels_table
 from gustline.sources.tables import Tables
@@ -174,3 +176,54 @@ def test_plant_features_hold_other_groups_and_single_cells(spark):
     assert {g: dict(zip(named[g], values[g], strict=True)) for g in named} == {
         1: {"gfs_g5_a": 50.0, "gfs_g5_b": None, "group2_n": 0.2, "ldaps_g4_c": 40.0, "ldaps_g9_c": None},
         2: {"gfs_g5_a": 50.0, "gfs_g5_b": None, "group1_n": 0.1, "ldaps_g4_c": 40.0, "ldaps_g9_c": None}, 3: {"ldaps_g4_c": 40.0}}
+
+
+def test_growing_fits_stop_where_the_whole_curve_says(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 3))
+    y = 0.5 + 0.2 * np.tanh(x[:, 0]) + 0.05 * x[:, 1] + rng.normal(scale=0.1, size=600)
+    rows = [([float(v) if v > -1.5 else None for v in r], float(t), i % 3 == 0) for i, (r, t) in enumerate(zip(x, y))]
+    rows = spark.createDataFrame(rows, "features array<double>, y double, held boolean")
+    rows = pooled.with_vectors(rows, rows.filter("not held")).cache()
+    train, valid = rows.filter("not held"), rows.filter("held")
+    booster = GBTRegressor(labelCol="y", lossType="absolute", stepSize=0.05, maxDepth=2, seed=1)
+    curve = booster.copy({booster.maxIter: 30}).fit(train).evaluateEachIteration(valid, "absolute")
+    losses = spark.createDataFrame([(1, i + 1, v) for i, v in enumerate(curve)], "group_id long, iteration int, loss double")
+    for patience in (1, 4):
+        want = early_stop(losses, ["group_id"], patience).first()
+        model = pooled.fit_stopping_early(train, valid, booster, 30, patience)
+        assert model.getNumTrees == want["best_iteration"] > 1
+        error = model.transform(valid).agg(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
+        assert error == pytest.approx(want["best_loss"])
+
+
+def test_missing_features_become_training_medians(spark):
+    rows = spark.createDataFrame([(True, [1.0, None, None]), (True, [3.0, 5.0, None]), (True, [9.0, 5.0, None]), (False, [None, None, 2.0])],
+                                 "train boolean, features array<double>")
+    got = {tuple(r["features"]) for r in pooled.with_vectors(rows, rows.filter("train")).collect()}
+    assert got == {(1.0, 5.0, 0.0), (3.0, 5.0, 0.0), (9.0, 5.0, 0.0), (3.0, 5.0, 2.0)}
+
+
+def test_pooled_model_forecasts_every_group(spark, scratch):
+    t = Tables(spark, sf_dir("sf0.001"))
+    few = _few_features(t)
+    alone = {r["group_id"]: r for r in models.ridge_holdout_backtest(spark, sf_dir("sf0.001"), features=few).collect()}
+    rows = models.pooled_boosted_holdout_backtest(spark, sf_dir("sf0.001"), max_trees=4, patience=2, out_dir=f"{scratch}/pooled", features=few).collect()
+    counted = ("train_rows", "valid_rows", "evaluated_rows")
+    assert {r["group_id"]: [r[c] for c in counted] for r in rows} == {g: [r[c] for c in counted] for g, r in alone.items()}
+    assert len({r["best_iteration"] for r in rows}) == 1 and 1 <= rows[0]["best_iteration"] <= 4
+    written = spark.read.parquet(f"{scratch}/pooled/validation_predictions")
+    assert written.count() == sum(r["valid_rows"] for r in rows)
+    assert written.filter("prediction_kwh is null or prediction_kwh < 0 or prediction_kwh > capacity_kwh").count() == 0
+    gains = spark.read.parquet(f"{scratch}/pooled/feature_importance")
+    assert gains.count() and gains.filter("gain <= 0 or splits < 1 or feature is null").count() == 0
+
+
+def test_pooled_model_learns_nothing_from_unlabelled_tables(spark, scratch):
+    data = sf_dir("sf0.001")
+    for name in ("metering_groups", "wind_turbines", "turbine_models", "wind_plants", "meter_readings", "turbine_scada", "forecast_template"):
+        table = spark.read.parquet(f"{data}/{name}.parquet")
+        (table.limit(0) if name in ("meter_readings", "turbine_scada") else table).write.parquet(f"{scratch}/{name}.parquet")
+    features = _few_features(Tables(spark, data))
+    rows = models.pooled_boosted_holdout_backtest(spark, scratch, features=features).collect()
+    assert rows and all((r["train_rows"], r["best_iteration"], r["score"], r["evaluated_rows"]) == (0, None, None, 0) for r in rows)
