@@ -90,8 +90,7 @@ def calibration_forward_test(spark: SparkSession, data_dir: str, seed: int = DEF
     rows = scored_version(Tables(spark, data_dir), seed, iteration, cut).filter("eligible").select(
         "group_id", F.year(stamp).alias("year"), F.month(stamp).alias("month"), "prediction_kwh", "actual", "capacity_kwh")
     rows = rows.repartition(4 * max(spark.sparkContext.defaultParallelism, 1), *keys)
-    candidates = cal.with_candidates(rows, grid).select(*keys, "actual", "capacity_kwh", "scale", "bias", *cal.candidate_columns())
-    sums = cal.candidate_sums(candidates, [*keys, "scale", "bias"])
+    sums = cal.grid_sums(rows, keys, grid)
 
     def score(n, e, earned, most) -> F.Column:
         return 0.5 * (1.0 - e / n) + 0.5 * earned / most

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +103,21 @@ def test_calibration_delta_before_matches_scoring(spark):
 def test_global_search_matches_sql(spark, name, sf):
     d = sf_dir(sf)
     assert_same(getattr(jobs, name)(spark, d), duck(d), jobs.CALIBRATION_SQL[name])
+
+
+def test_running_sums_equal_every_candidate_tried_by_itself(spark):
+    rng, grid = np.random.default_rng(5), cal.Grid(0.8, 1.2, 0.1, -300.0, 300.0, 20.0)
+    # Round numbers, so that forecasts often meet the actual, a tier's bound, 0 or capacity exactly.
+    actual, forecast = rng.integers(10, 101, 400) * 10.0, rng.integers(-30, 130, 400) * 10.0
+    keys = rng.integers(0, 3, 400)
+    rows = spark.createDataFrame([(int(k), float(f), float(a), 1000.0) for k, f, a in zip(keys, forecast, actual)],
+                                 "k int, prediction_kwh double, actual double, capacity_kwh double")
+    got = cal.grid_sums(rows, ["k"], grid).collect()
+    assert len(got) == 3 * grid.n_scales * grid.n_biases
+    for r in got:
+        a, f = actual[keys == r["k"]], forecast[keys == r["k"]]
+        made = np.clip(f * r["scale"] + r["bias"], 0, 1000)
+        e = np.abs(made - a) / 1000
+        want = {"n": len(a), "sum_e": e.sum(), "earned": (a * np.select([e <= 0.06, e <= 0.08], [4, 3], 0)).sum(), "max_earned": 4 * a.sum(),
+                "hit6": (e <= 0.06).sum(), "hit8": (e <= 0.08).sum(), "sum_bias": ((made - a) / 1000).sum(), "sum_abs": np.abs(made - a).sum()}
+        assert {c: r[c] for c in want} == pytest.approx(want, abs=1e-7), (r["scale"], r["bias"])
