@@ -21,8 +21,8 @@ from gustline.plans.labels import CLEANED_READINGS_SQL
 from gustline.plans.scoring import METRICS_SELECT, SCORED_SQL
 from gustline.session import checkpoint_dir
 from gustline.sources.tables import Tables, table_path
-from gustline.streaming.meters import hourly_actual_updates
-from gustline.streaming.telemetry import hourly_energy_updates
+from gustline.streaming.meters import HOUR_KEY, updated_actuals
+from gustline.streaming.telemetry import append_readings, touched_hours_energy
 from gustline.streaming.upsert import UpsertTable
 
 
@@ -44,9 +44,8 @@ def _file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def _run(updates: DataFrame, handler, checkpoint: str) -> None:
-    query = (updates.writeStream.outputMode("update").foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _run(rows: DataFrame, handler, checkpoint: str) -> None:
+    query = rows.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -62,13 +61,17 @@ def scada_hourly_stream(spark: SparkSession, data_dir: str, source: str | None =
     source = source or table_path(data_dir, "turbine_scada")
     base = state_dir or _state_dir(spark, "scada_hourly", source)
     turbines = turbine_dimension(t.wind_turbines, t.turbine_models)
-    table = UpsertTable(f"{base}/table", ["group_id", "kst_dtm"])
-    updates = hourly_energy_updates(_file_stream(spark, source, max_files_per_trigger), turbines)
-    _run(updates, lambda rows, batch_id: table.upsert(rows, batch_id), f"{base}/checkpoint")
-    if not table.exists(spark):
-        return updates.sparkSession.createDataFrame([], "group_id bigint, kst_dtm timestamp_ntz, energy_kwh double, "
-                                                        "readings bigint, valid_readings bigint")
-    return table.read(spark).select("group_id", "kst_dtm", "energy_kwh", "readings", "valid_readings")
+    table = UpsertTable(f"{base}/hours", ["group_id", "kst_dtm"],
+                        "group_id bigint, kst_dtm timestamp_ntz, energy_kwh double, readings bigint, valid_readings bigint")
+
+    def recompute(rows: DataFrame, batch_id: int) -> None:
+        append_readings(rows, f"{base}/readings")
+        hours = touched_hours_energy(rows, f"{base}/readings", turbines)
+        if hours is not None:
+            table.upsert(hours, batch_id)
+
+    _run(_file_stream(spark, source, max_files_per_trigger), recompute, f"{base}/progress")
+    return table.read(spark)
 
 
 def meter_stream_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
@@ -76,33 +79,30 @@ def meter_stream_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT
                          state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-group settlement metrics of one forecast version, re-scored as meter readings stream in.
 
-    Every micro-batch upserts the hours whose actual changed, then re-scores
+    Every micro-batch upserts the hours it has readings of, then re-scores
     the groups it touched over all their forecast hours and upserts those
     groups' metrics.
     """
     t = Tables(spark, data_dir)
     source = source or table_path(data_dir, "meter_readings")
     base = state_dir or _state_dir(spark, f"meter_scoring_{seed}_{iteration}", source)
-    actuals = UpsertTable(f"{base}/actuals", ["group_id", "forecast_kst_dtm"])
-    metrics = UpsertTable(f"{base}/metrics", ["group_id"])
+    actuals = UpsertTable(f"{base}/hours", HOUR_KEY, "group_id bigint, forecast_kst_dtm timestamp_ntz, actual double")
+    metrics = UpsertTable(f"{base}/scores", ["group_id"],
+                          "group_id bigint, evaluated_rows bigint, nmae double, ficr double, score double")
     forecasts = st.version_forecasts(t.group_forecasts, seed, iteration)
     groups = t.metering_groups
 
     def rescore(rows: DataFrame, batch_id: int) -> None:
-        actuals.upsert(rows.select("group_id", "forecast_kst_dtm", "actual"), batch_id)
-        touched = rows.sparkSession.read.parquet(f"{actuals.path}/batch_id={int(batch_id)}") \
-            .select("group_id").distinct()
-        current = actuals.read(rows.sparkSession).join(touched, "group_id", "left_semi")
+        session = rows.sparkSession
+        changed = actuals.upsert(updated_actuals(rows, actuals.read(session, before=batch_id)), batch_id)
+        touched = changed.select("group_id").distinct()
+        current = actuals.read(session).join(touched, "group_id", "left_semi")
         scored = st.scored_hours(forecasts.join(touched, "group_id", "left_semi"), current, groups)
         m = st.complete_groups(st.group_metrics(scored, ["group_id"]), touched, ["group_id"])
         metrics.upsert(m.select("group_id", "evaluated_rows", "nmae", "ficr", "score"), batch_id)
 
-    _run(hourly_actual_updates(_file_stream(spark, source, max_files_per_trigger)), rescore, f"{base}/checkpoint")
-    if not metrics.exists(spark):
-        return spark.createDataFrame([], "group_id bigint, evaluated_rows bigint, nmae double, ficr double, "
-                                         "score double")
-    return metrics.read(spark).select("group_id", "evaluated_rows", "nmae", "ficr", "score")
-
+    _run(_file_stream(spark, source, max_files_per_trigger), rescore, f"{base}/progress")
+    return metrics.read(spark)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -1,8 +1,8 @@
 """Settlement metrics per group kept current from a stream of meter readings.
 
-The stream maintains one actual per (group, hour): the largest non-null
-finite reading, which repeats and late rows cannot change twice. Each
-micro-batch upserts the changed hours and then re-scores only the groups it
+A table keeps one actual per (group, hour): the largest non-null finite
+reading, which repeats and late rows cannot change twice. Each micro-batch
+upserts the hours it has readings of and then re-scores only the groups it
 touched against the static forecast version.
 """
 
@@ -16,7 +16,8 @@ from gustline.functions.expressions import finite
 HOUR_KEY = ["group_id", "forecast_kst_dtm"]
 
 
-def hourly_actual_updates(meters: DataFrame) -> DataFrame:
-    """Streaming per-(group, hour) actual and reading count."""
-    return (meters.select("group_id", F.col("kst_dtm").alias("forecast_kst_dtm"), finite("energy_kwh").alias("v"))
-            .groupBy(*HOUR_KEY).agg(F.max("v").alias("actual"), F.count("*").alias("rows")))
+def updated_actuals(meters: DataFrame, known: DataFrame) -> DataFrame:
+    """Actual of every (group, hour) in ``meters``, given the ``known`` actuals of earlier readings."""
+    new = (meters.select("group_id", F.col("kst_dtm").alias("forecast_kst_dtm"), finite("energy_kwh").alias("v"))
+           .groupBy(*HOUR_KEY).agg(F.max("v").alias("new")))
+    return new.join(known, HOUR_KEY, "left").select(*HOUR_KEY, F.greatest("new", "actual").alias("actual"))

@@ -1,12 +1,12 @@
 """Hourly cleaned telemetry energy per metering group, kept current from a stream of raw readings.
 
-Rows are matched to turbines (a small static dimension, stream-static join),
-exact repeats are dropped with streaming de-duplication state, and the hourly
-aggregate is updated in place: a late reading updates its own hour whatever
-its arrival order. No watermark is set because readings may arrive arbitrarily
-late and must still count; the state therefore holds every distinct reading
-and every hour, which is what the RocksDB state store provider is for on a
-cluster.
+Readings may arrive however late and still count, and repeated ones count
+once. So each micro-batch is appended to a table of readings by day, and the
+hours it touches are computed anew from there. The stream itself keeps no
+state, and a batch reads only the days that it has readings of.
+
+Every row of the table is a reading that did arrive, and repeats count once:
+a batch that is appended again after a stop does no harm.
 """
 
 from __future__ import annotations
@@ -15,22 +15,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.expressions import hour_end_label
-from gustline.operators.telemetry import SCADA_COLUMNS, clean_columns
+from gustline.operators.telemetry import SCADA_COLUMNS, hourly_energy
+
+#: Folder of readings without a time.
+NO_DAY = "none"
+
 
-HOUR_KEY = ["group_id", "kst_dtm"]
+def append_readings(readings: DataFrame, path: str) -> None:
+    """Add readings to the table at ``path``, in a folder for each day. A day holds all readings of its hours."""
+    day = F.coalesce(F.date_format(hour_end_label("kst_dtm"), "yyyy-MM-dd"), F.lit(NO_DAY))
+    (readings.select(*SCADA_COLUMNS, day.alias("day")).hint("rebalance", F.col("day"))
+     .write.mode("append").partitionBy("day").parquet(path))
 
 
-def hourly_energy_updates(scada: DataFrame, turbines: DataFrame) -> DataFrame:
-    """Streaming per-(group, hour) energy, readings and valid readings from raw readings.
+def touched_hours_energy(readings: DataFrame, path: str, turbines: DataFrame) -> DataFrame | None:
+    """Energy, readings and valid readings per group in every hour that ``readings`` has rows of, from all readings at ``path``.
 
-    ``turbines`` carries ``plant_id, turbine_code, group_id, rated_kw10m``.
+    The distinct hours pass through the driver: 8,760 for each year that the batch touches. None if there are no readings.
     """
-    rows = scada.select(*SCADA_COLUMNS).dropDuplicates(SCADA_COLUMNS)
-    matched = rows.join(turbines.select("plant_id", "turbine_code", "group_id", "rated_kw10m"),
-                        ["plant_id", "turbine_code"])
-    energy = clean_columns()[1]
-    return (matched.withColumn("kst_hour", hour_end_label("kst_dtm"))
-            .groupBy("group_id", "kst_hour")
-            .agg(F.sum(energy).alias("energy_kwh"), F.count("*").alias("readings"),
-                 F.count(energy).alias("valid_readings"))
-            .withColumnRenamed("kst_hour", "kst_dtm"))
+    spark = readings.sparkSession
+    hours = [row[0] for row in readings.select(hour_end_label("kst_dtm")).distinct().collect()]
+    if not hours:
+        return None
+    days = sorted({f"{hour:%Y-%m-%d}" if hour else NO_DAY for hour in hours})
+    stored = spark.read.schema(readings.select(*SCADA_COLUMNS).schema).parquet(*[f"{path}/day={day}" for day in days])
+    touched = spark.createDataFrame([(hour,) for hour in hours], "touched timestamp_ntz")
+    again = stored.join(F.broadcast(touched), hour_end_label("kst_dtm").eqNullSafe(F.col("touched")), "left_semi")
+    return hourly_energy(again, turbines)
