@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,15 +185,17 @@ def cyclic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.select("forecast_kst_dtm", *[c.alias(n) for n, c in cyclic_parts("forecast_kst_dtm").items()])
 
 
-def build_features(t: Tables, start: str | None = None, end: str | None = None) -> DataFrame:
-    """The hourly feature table per (group, hour) from both sources, optionally for ``[start, end)``."""
+def build_features(t: Tables, days: list[date] | None = None) -> DataFrame:
+    """The hourly feature table per (group, hour) from both sources, optionally for some days only."""
     sources = {}
     for source in WEATHER_SOURCES:
         raw = t.weather(source)
-        if start is not None:
-            raw = raw.filter(F.col("forecast_kst_dtm") >= ts_lit(start))
-        if end is not None:
-            raw = raw.filter(F.col("forecast_kst_dtm") < ts_lit(end))
+        if days:
+            # The range reaches the scan; the days within it are matched after that.
+            hour, after = F.col("forecast_kst_dtm"), max(days) + timedelta(days=1)
+            listed = t.spark.createDataFrame([(day,) for day in days], "listed date")
+            raw = (raw.filter((hour >= ts_lit(f"{min(days)} 00:00:00")) & (hour < ts_lit(f"{after} 00:00:00")))
+                   .join(F.broadcast(listed), F.to_date(hour) == F.col("listed"), "left_semi"))
         clean, _ = resolve_weather(raw)
         sources[source] = (clean, _cells(t, source))
     return ft.feature_table(sources)
@@ -234,40 +237,60 @@ def feature_set_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_store_resume(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Build the feature store one year at a time, skipping years already finished.
-
-    A finished year has a marker that names the state of its input: row counts
-    and checksums of both forecast tables in that year, and of the group
-    cells. A year without the marker of its present input, because a run
-    stopped or hours arrived late, is built anew beside older versions, and
-    only the present version is returned. Without ``store`` the store lives under the
-    session's checkpoint folder, one for each data folder.
+    """Build the feature store one year at a time, and in each year only the days that are not finished.
+
+    The store lists its finished days with the state of their input: row counts
+    and checksums of both forecast tables on that day, and of the group cells.
+    A day that is not listed with its present state, because a run stopped or
+    hours arrived late, is built anew. Each build has a folder of its own, and
+    every day is read from one build only, so nothing is replaced or doubled.
+    Forecasts without an hour are left out. Without ``store`` the store lives
+    under the session's checkpoint folder, one for each data folder.
     """
     from gustline.session import checkpoint_dir
     t = Tables(spark, data_dir)
     store = store or f"{checkpoint_dir(spark).rstrip('/')}/feature_store/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
-    cells = _fingerprint(t.group_cells).first()["state"]
-    # An hour belongs to one year; one row per source and year reaches the driver.
-    years: dict[int, list[str]] = {}
+    # One row for each day reaches the driver.
+    days = {row["feature_day"]: (row["input_state"], row["build"]) for row in _with_builds(_day_states(t), store).collect()}
+    for year in sorted({day.year for day, (_, build) in days.items() if build is None}):
+        missing = sorted(day for day, (_, build) in days.items() if build is None and day.year == year)
+        build = f"{year}-{uuid.uuid4().hex}"
+        build_features(t, missing).withColumn("feature_year", F.lit(year)).write.parquet(f"{store}/features/build={build}")
+        finished = [(day, days[day][0], build) for day in missing]
+        spark.createDataFrame(finished, FINISHED_DAYS).coalesce(1).write.mode("append").parquet(f"{store}/days")
+        days.update({day: (state, build) for day, state, _ in finished})
+    if not days:
+        return build_features(t).withColumn("feature_year", F.lit(None).cast("int")).limit(0)
+    builds = sorted({build for _, build in days.values()})
+    rows = spark.read.option("basePath", f"{store}/features").parquet(*[f"{store}/features/build={build}" for build in builds])
+    current = spark.createDataFrame([(day, build) for day, (_, build) in days.items()], "feature_day date, build string")
+    return (rows.withColumn("feature_day", F.to_date("forecast_kst_dtm"))
+            .join(F.broadcast(current), ["feature_day", "build"], "left_semi").drop("feature_day", "build"))
+
+
+FINISHED_DAYS = "feature_day date, input_state string, build string"
+
+
+def _day_states(t: Tables) -> DataFrame:
+    """``input_state`` of each day: it changes with any forecast row of the day and with the groups' cells."""
+    parts = []
     for source in WEATHER_SOURCES:
-        rows = t.weather(source)
-        for row in _fingerprint(rows.withColumn("_year", F.year("forecast_kst_dtm")), "_year").collect():
-            years.setdefault(row["_year"], [cells]).append(f"{source}{row['state']}")
-    if not years:
-        return build_features(t).limit(0)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    states = {year: hashlib.sha256(" ".join(sorted(state)).encode()).hexdigest()[:16] for year, state in sorted(years.items())}
-    for year, state in states.items():
-        marker = hadoop.Path(f"{store}/_done/{year}-{state}")
-        fs = marker.getFileSystem(conf)
-        if fs.exists(marker):
-            continue
-        part = build_features(t, f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00")
-        (part.withColumns({"feature_year": F.lit(year), "input_state": F.lit(state)}).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("feature_year", "input_state").parquet(store))
-        fs.create(marker).close()
-    return spark.read.parquet(store).filter(F.col("input_state").isin(list(states.values()))).drop("input_state")
+        rows = t.weather(source).filter(F.col("forecast_kst_dtm").isNotNull())
+        per_day = _fingerprint(rows.withColumn("feature_day", F.to_date("forecast_kst_dtm")), "feature_day")
+        parts.append(per_day.select("feature_day", F.concat(F.lit(source), "state").alias("state")))
+    cells = _fingerprint(t.group_cells).first()["state"]
+    states = F.concat_ws(" ", F.lit(cells), F.sort_array(F.collect_list("state")))
+    return parts[0].union(parts[1]).groupBy("feature_day").agg(F.sha2(states, 256).alias("input_state"))
+
+
+def _with_builds(states: DataFrame, store: str) -> DataFrame:
+    """Days with the build that holds them in their present state, or null."""
+    spark = states.sparkSession
+    listed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/days")
+    if not listed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(listed):
+        return states.withColumn("build", F.lit(None).cast("string"))
+    finished = spark.read.schema(FINISHED_DAYS).parquet(f"{store}/days")
+    return states.join(finished.groupBy("feature_day", "input_state").agg(F.min("build").alias("build")), ["feature_day", "input_state"], "left")
 
 
 def _fingerprint(rows: DataFrame, *keys: str) -> DataFrame:

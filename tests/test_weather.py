@@ -1,3 +1,4 @@
+import glob
 import math
 import os
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators import features as ft
 from gustline.plans import weather
-from tests.conftest import assert_same, duck, sf_dir
+from tests.conftest import assert_same, duck, rows_of_spark, sf_dir
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -71,22 +72,18 @@ def test_feature_store_resumes_without_duplicates(spark, scratch):
     d = sf_dir("sf0.001")
     store = f"{scratch}/store"
     full = weather.build_features(weather.Tables(spark, d))
-    first = weather.feature_store_resume(spark, d, store=store)
-    assert first.count() == full.count()
-    done_before = sorted(y for y in os.listdir(f"{store}/_done") if y[:4].isdigit())
-    stamps = {y: os.path.getmtime(f"{store}/_done/{y}") for y in done_before}
-    # a stop after the first year: later years lose their markers and are rebuilt on resume
-    years = done_before
-    interrupted = f"{scratch}/interrupted"
-    weather.feature_store_resume(spark, d, store=interrupted)
-    for y in years[1:]:
-        os.remove(f"{interrupted}/_done/{y}")
-    resumed = weather.feature_store_resume(spark, d, store=interrupted)
-    assert resumed.count() == full.count()
-    assert resumed.select("group_id", "forecast_kst_dtm").distinct().count() == full.count()
-    again = weather.feature_store_resume(spark, d, store=store)
-    assert again.count() == full.count()
-    assert {y: os.path.getmtime(f"{store}/_done/{y}") for y in done_before} == stamps
+    first = rows_of_spark(weather.feature_store_resume(spark, d, store=store).drop("feature_year"), full.columns)
+    assert first == rows_of_spark(full)
+    builds = sorted(os.listdir(f"{store}/features"))
+    assert rows_of_spark(weather.feature_store_resume(spark, d, store=store), full.columns) == first
+    assert sorted(os.listdir(f"{store}/features")) == builds
+    # a stop after the last year's features were written, but before its days were listed: only that year is built again
+    lists = sorted(glob.glob(f"{store}/days/part-*.parquet"), key=os.path.getmtime)
+    assert len(lists) == len(builds)
+    os.rename(lists[-1], f"{scratch}/unlisted")
+    assert rows_of_spark(weather.feature_store_resume(spark, d, store=store), full.columns) == first
+    again = set(os.listdir(f"{store}/features")) - set(builds)
+    assert [name[:10] for name in again] == [builds[-1][:10]]
 
 
 def test_feature_store_keeps_folders_apart_and_takes_late_hours(spark, scratch):
@@ -103,7 +100,11 @@ def test_feature_store_keeps_folders_apart_and_takes_late_hours(spark, scratch):
     os.unlink(f"{late}/ldaps_forecasts.parquet")
     early = forecasts.filter(forecasts["forecast_kst_dtm"] < last)
     early.write.parquet(f"{late}/ldaps_forecasts.parquet")
-    before = weather.feature_store_resume(spark, late).count()
+    store = f"{scratch}/store"
+    before = weather.feature_store_resume(spark, late, store).count()
+    builds = set(os.listdir(f"{store}/features"))
     forecasts.filter(forecasts["forecast_kst_dtm"] == last).write.mode("append").parquet(f"{late}/ldaps_forecasts.parquet")
     spark.catalog.refreshByPath(f"{late}/ldaps_forecasts.parquet")
-    assert before < weather.feature_store_resume(spark, late).count() == rows[small]
+    assert before < weather.feature_store_resume(spark, late, store).count() == rows[small]
+    added = [f"{store}/features/{name}" for name in set(os.listdir(f"{store}/features")) - builds]
+    assert [r[0] for r in spark.read.parquet(*added).select(F.to_date("forecast_kst_dtm")).distinct().collect()] == [last.date()]
