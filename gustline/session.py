@@ -32,8 +32,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
         # In local mode the driver JVM is also every executor; its default 1 GB heap is too small for 8 tasks.
         conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
-        # A table of many folders is listed by this many tasks; the default of 10,000 is meant for clusters.
-        conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
