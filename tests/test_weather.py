@@ -58,6 +58,13 @@ def test_nearby_stats_on_a_shared_cell_set(spark):
     assert set(wide) == {(10, 1), (11, 1), (12, 1), (12, 2)}
 
 
+def test_features_stay_where_they_are_made(spark):
+    made = weather.build_features(weather.Tables(spark, sf_dir("sf0.001")))
+    after, _, before = made._jdf.queryExecution().executedPlan().toString().partition("FlatMapGroupsInArrow")
+    assert "Exchange" not in after
+    assert before.count("Exchange hashpartitioning(forecast_kst_dtm") == 2  # once for each source's rows
+
+
 def test_feature_sets_follow_the_name_rules(spark):
     cols = [c for c in weather.build_features(weather.Tables(spark, sf_dir("sf0.001"))).columns
             if c not in ("group_id", "forecast_kst_dtm")]
