@@ -227,3 +227,10 @@ def test_pooled_model_learns_nothing_from_unlabelled_tables(spark, scratch):
     features = _few_features(Tables(spark, data))
     rows = models.pooled_boosted_holdout_backtest(spark, scratch, features=features).collect()
     assert rows and all((r["train_rows"], r["best_iteration"], r["score"], r["evaluated_rows"]) == (0, None, None, 0) for r in rows)
+
+
+def test_weather_features_travel_as_one_array(spark):
+    rows, cols = models.labelled_rows(models.Tables(spark, sf_dir("sf0.001")), "near", number="float")
+    assert dict(rows.dtypes)["features"] == "array<float>"
+    assert len(rows.columns) < 12  # not a column for each feature
+    assert rows.selectExpr("min(size(features))", "max(size(features))").first() == (len(cols), len(cols))
