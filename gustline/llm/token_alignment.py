@@ -159,6 +159,7 @@ def _links(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def link_counts(links: DataFrame) -> DataFrame:
     """(link, n): how often each pair of ids is linked in a table whose only column holds links. At most as many rows as both vocabularies have bytes."""
     def counted(batches):
+        _aligner.cache_clear()  # worker processes are used again, and would keep tokenizers and phrases that counting doesn't need
         found, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             more, times = np.unique(_links(batch.column(0))[0], return_counts=True)
