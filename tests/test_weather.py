@@ -65,6 +65,12 @@ def test_features_stay_where_they_are_made(spark):
     assert before.count("Exchange hashpartitioning(forecast_kst_dtm") == 2  # once for each source's rows
 
 
+def test_nearby_statistics_shuffle_only_weather_rows(spark):
+    plan = weather.nearby_grid_stats(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("FlatMapGroupsInArrow")[0]
+    assert plan.count("Exchange hashpartitioning(forecast_kst_dtm") == 1
+
+
 def test_feature_sets_follow_the_name_rules(spark):
     cols = [c for c in weather.build_features(weather.Tables(spark, sf_dir("sf0.001"))).columns
             if c not in ("group_id", "forecast_kst_dtm")]
