@@ -5,7 +5,8 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from gustline.operators import features, linear
+from gustline.functions.calendar import CALENDAR_FEATURES
+from gustline.operators import boosting, features, linear
 from gustline.operators import models as md
 from gustline.operators import pooled
 from gustline.plans import models
@@ -234,3 +235,31 @@ def test_weather_features_travel_as_one_array(spark):
     assert dict(rows.dtypes)["features"] == "array<float>"
     assert len(rows.columns) < 12  # not a column for each feature
     assert rows.selectExpr("min(size(features))", "max(size(features))").first() == (len(cols), len(cols))
+
+
+def test_features_made_from_cells_equal_the_feature_table(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    hours = t.meter_readings.select("group_id", F.col("kst_dtm").alias("forecast_kst_dtm")).distinct()
+    rows, cols, matrix = models.model_rows(t, hours, "near", None)
+    assert rows.selectExpr("max(aggregate(features, 0, (n, x) -> n + size(x)))").first()[0] < len(cols) / 4  # what is written and shuffled
+    rows, want = rows.toPandas(), models.build_features(t).toPandas().set_index(models.KEY)[cols]
+    got, keys = matrix(rows["features"]), list(zip(rows["group_id"], rows["forecast_kst_dtm"]))
+    covered = rows["has_weather"].to_numpy()
+    assert covered.any() and not covered.all() and [k in want.index for k in keys] == covered.tolist()
+    assert np.allclose(got[covered], want.loc[[k for k, c in zip(keys, covered) if c]].to_numpy(float), rtol=1e-9, atol=1e-9)
+    weather = [c not in CALENDAR_FEATURES for c in cols]
+    assert np.isnan(got[~covered][:, weather]).all() and not np.isnan(got[~covered][:, np.logical_not(weather)]).any()
+
+
+def test_ridge_forecasts_of_whole_groups_match_those_from_sums(spark):
+    rng, rows = np.random.default_rng(5), []
+    for group, n in ((1, 90), (2, 40)):
+        x = np.where(rng.random((n, 3)) < 0.1, np.nan, rng.normal(50, 2, (n, 3)))
+        rows += [(group, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), "valid" if i % 4 == 0 else "train", [None if np.isnan(v) else float(v) for v in r],
+                  float(rng.normal())) for i, r in enumerate(x)]
+    rows = spark.createDataFrame(rows, "group_id long, forecast_kst_dtm timestamp_ntz, role string, features array<double>, y double")
+    centred = linear.centred(rows, linear.training_medians(rows.filter("role = 'train'")))
+    want = linear.linear_predictions(centred.filter("role = 'valid'"), linear.fit_ridge(centred.filter("role = 'train'"), {"all": None}, 100.0))
+    got = linear.group_forecasts(rows, 100.0, models.KEY, boosting.stacked)
+    values = [[r["prediction"] for r in df.orderBy(*models.KEY).collect()] for df in (got, want)]
+    assert len(values[0]) == 33 and np.allclose(*values)
