@@ -80,3 +80,15 @@ def test_training_coverage_budgets(spark):
     assert len(rows) == 8 * 3
     assert {r["n_trees"] for r in rows if r["group_id"] == 1000002000} == {650}
     assert {r["n_trees"] for r in rows if r["group_id"] != 1000002000} == {581}
+
+
+def test_slots_of_a_month_count_repeats_once_and_are_dealt_by_turbines_and_months(spark, monkeypatch):
+    rows = [("2024-01-01 00:10", "10"), ("2024-01-01 00:10", "10"), ("2024-01-01 00:10", "bad"), ("2024-01-01 00:20", "-5"), ("2024-01-01 00:20", "-5"),
+            ("2024-01-01 00:20", "-6"), ("2024-01-01 00:30", "bad"), ("2024-02-01 00:00", None)]
+    scada = spark.createDataFrame([(_ts(at), 1, "T1", power, float("nan"), None) for at, power in rows],
+                                  "kst_dtm timestamp_ntz, plant_id long, turbine_code string, power_kw10m string, ws double, wd double")
+    turbines = spark.createDataFrame([(7, 1, "T1", 9, 600.0)], "turbine_id long, plant_id long, turbine_code string, group_id long, rated_kw10m double")
+    monkeypatch.setattr(tm, "TURBINE_MONTHS", 1)
+    slots = tm.monthly_slots(scada, turbines, 2)
+    assert sorted(map(tuple, slots.collect())) == [(7, 2024, 1, 2, 4), (7, 2024, 2, 0, 1)]
+    assert slots.rdd.getNumPartitions() == 3
