@@ -121,3 +121,12 @@ def test_feature_store_keeps_folders_apart_and_takes_late_hours(spark, scratch):
     assert before < weather.feature_store_resume(spark, late, store).count() == rows[small]
     added = [f"{store}/features/{name}" for name in set(os.listdir(f"{store}/features")) - builds]
     assert [r[0] for r in spark.read.parquet(*added).select(F.to_date("forecast_kst_dtm")).distinct().collect()] == [last.date()]
+
+
+def test_grid_pivot_lays_out_one_hour_at_a_time(spark):
+    rows = spark.createDataFrame([("2024-01-01 01:00:00", 9, 1.0, None), ("2024-01-01 01:00:00", 2, float("nan"), 4.0), ("2024-01-01 02:00:00", 9, 5.0, 6.0)],
+                                 "t string, grid_id long, a double, b double").withColumn("forecast_kst_dtm", F.col("t").cast("timestamp_ntz")).drop("t")
+    wide = ft.grid_pivot(rows, "x", [2, 9], ["a", "b"])
+    assert wide.columns == ["forecast_kst_dtm", "x_g2_a", "x_g2_b", "x_g9_a", "x_g9_b"]
+    assert {tuple(r)[1:] for r in wide.collect()} == {(None, 4.0, 1.0, None), (None, None, 5.0, 6.0)}
+    assert "Aggregate" not in wide._jdf.queryExecution().executedPlan().toString()  # a hash table would hold the wide rows of all hours
