@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,46 +16,54 @@ from gustline.sources.tables import WEATHER_SOURCES, Tables
 from gustline.sources.weather import resolve_weather
 
 COORDINATES = ["latitude", "longitude"]
+DRIFT_FIELDS = ("grid_id bigint, measure string, month int, training_values bigint, delivery_values bigint, training_mean double, "
+                "delivery_mean double, standard_shift double, outside_values bigint")
+
+
+def _finite_statistics(x: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Count, mean, least and greatest of the known values in each column; without any, the last three are missing."""
+    known = ~np.isnan(x)
+    n = known.sum(0)
+    mean = np.divide(np.where(known, x, 0.0).sum(0), n, out=np.full(x.shape[1], np.nan), where=n > 0)
+    return n, mean, np.fmin.reduce(x, 0, initial=np.nan), np.fmax.reduce(x, 0, initial=np.nan)
 
 
 def measure_drift(weather: DataFrame, delivery_start: str = DELIVERY_START) -> DataFrame:
     """Per cell, measure and calendar month: counts and means of both periods, the shift, and values out of range.
 
     ``weather`` holds one row per hour and cell. Coordinates count as measures,
-    so a moved cell shows. The training range of all a cell's measures is joined
-    as one map, so hourly rows meet it before they are unpivoted.
+    so a moved cell shows. A task takes one cell after the other: its hours, some
+    2 MB a year, give the training range and all months together.
     """
     measures = [*measure_columns(weather), *COORDINATES]
-    rows = weather.withColumn("training", F.col("forecast_kst_dtm") < ts_lit(delivery_start))
-
-    def values(*also: F.Column) -> F.Column:
-        return F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.expr(finite_sql(m)).cast("double").alias("value"),
-                                           *[c[m].alias("range") for c in also]) for m in measures]))
-
-    ranges = rows.filter("training").select("grid_id", values()).filter("value is not null").groupBy("grid_id", "measure").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.stddev_pop("value").alias("deviation"))
-    ranges = ranges.groupBy("grid_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("measure", F.struct("lo", "hi", "deviation")))).alias("ranges"))
-
-    long = rows.join(ranges, "grid_id", "left").select(
-        "grid_id", F.month("forecast_kst_dtm").alias("month"), "training", values(F.col("ranges"))).filter("value is not null")
-    outside = (F.col("value") < F.col("range.lo")) | (F.col("value") > F.col("range.hi"))
-    out = long.groupBy("grid_id", "measure", "month", "range").agg(
-        F.count_if("training").alias("training_values"), F.count_if(~F.col("training")).alias("delivery_values"),
-        F.avg(F.when(F.col("training"), F.col("value"))).alias("training_mean"),
-        F.avg(F.when(~F.col("training"), F.col("value"))).alias("delivery_mean"),
-        F.count_if(~F.col("training") & outside).alias("outside"))
-    varies = F.col("range.hi") > F.col("range.lo")
-    return out.select(
-        "grid_id", "measure", "month", "training_values", "delivery_values", "training_mean", "delivery_mean",
-        F.when(varies, (F.col("delivery_mean") - F.col("training_mean")) / F.col("range.deviation")).alias("standard_shift"),
-        F.when(F.col("range").isNotNull(), F.col("outside")).alias("outside_values"))
+
+    def of_cell(rows: pa.Table) -> pa.Table:
+        x = pc.list_flatten(rows["values"].combine_chunks()).to_numpy(zero_copy_only=False).reshape(-1, len(measures))
+        month, training = rows["month"].to_numpy(), rows["training"].to_numpy()
+        n, mean, lo, hi = _finite_statistics(x[training])
+        deviation = np.sqrt(np.nansum((x[training] - mean) ** 2, 0) / np.maximum(n, 1))
+        varies, parts = hi > lo, []
+        for m in np.unique(month):
+            before, after = x[(month == m) & training], x[(month == m) & ~training]
+            (n_before, mean_before, *_), (n_after, mean_after, *_) = _finite_statistics(before), _finite_statistics(after)
+            shift = np.divide(mean_after - mean_before, deviation, out=np.full(len(measures), np.nan), where=varies)
+            outside = pa.array(((after < lo) | (after > hi)).sum(0), mask=n == 0)
+            numbers = [pa.array(c, from_pandas=True) for c in (n_before, n_after, mean_before, mean_after, shift)]
+            found = pa.table([pa.repeat(rows["grid_id"][0], len(measures)), pa.array(measures), pa.repeat(pa.scalar(int(m), pa.int32()), len(measures)),
+                              *numbers, outside], names=[c.split()[0] for c in DRIFT_FIELDS.split(", ")])
+            parts.append(found.filter(pa.array(n_before + n_after > 0)))
+        return pa.concat_tables(parts)
+
+    values = F.array(*[F.coalesce(F.expr(finite_sql(m)).cast("double"), F.lit(float("nan"))) for m in measures]).alias("values")
+    hour = F.col("forecast_kst_dtm")
+    return weather.select("grid_id", F.month(hour).alias("month"), (hour < ts_lit(delivery_start)).alias("training"), values).groupBy(
+        "grid_id").applyInArrow(of_cell, DRIFT_FIELDS)
 
 
 def measure_drift_report(spark: SparkSession, data_dir: str, delivery_start: str = DELIVERY_START) -> DataFrame:
     """``measure_drift`` of both forecast sources, to spot grid or model changes of the weather provider."""
     t = Tables(spark, data_dir)
-    parts = [measure_drift(resolve_weather(t.weather(source))[0], delivery_start).select(F.lit(source).alias("source"), "*")
+    parts = [measure_drift(resolve_weather(t.weather(source), "grid_id")[0], delivery_start).select(F.lit(source).alias("source"), "*")
              for source in WEATHER_SOURCES]
     return parts[0].unionByName(parts[1])
 

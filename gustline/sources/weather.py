@@ -12,17 +12,17 @@ from gustline.functions.weather import measure_columns
 KEY = ["forecast_kst_dtm", "grid_id"]
 
 
-def resolve_weather(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def resolve_weather(raw: DataFrame, by: str = "forecast_kst_dtm") -> tuple[DataFrame, DataFrame]:
     """One row per (hour, cell), and the conflicting keys set aside.
 
     Exact repeated rows count once. Of differing rows for a key the one
     available last wins; if several share that time the key is quarantined.
-    The table is hash-partitioned on the hour once: de-duplication, the per-key
-    window and whatever later groups by hour run on the same partitioning.
+    The table is hash-partitioned once on ``by``, the hour or ``grid_id``: de-duplication, the
+    per-key window and whatever later groups by that column run on the same partitioning.
     Returns ``(clean, quarantine)``.
     """
     w = Window.partitionBy(*KEY)
-    rows = raw.repartition("forecast_kst_dtm").distinct()
+    rows = raw.repartition(by).distinct()
     latest = F.max("data_available_kst_dtm").over(w)
     rows = rows.withColumn("_latest", latest).filter(F.col("data_available_kst_dtm") == F.col("_latest"))
     rows = rows.withColumn("_n", F.count("*").over(w)).drop("_latest")

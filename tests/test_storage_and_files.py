@@ -16,6 +16,12 @@ def test_drift_matches_sql(spark, sf):
     assert_same(drift.measure_drift_report(spark, sf_dir(sf)), duck(sf_dir(sf)), drift.MEASURE_DRIFT_REPORT_SQL, digits=6)
 
 
+def test_drift_makes_no_row_for_each_value(spark):
+    plan = drift.measure_drift_report(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2  # each source's rows once, by cell
+
+
 def test_narrow_types_keep_all_values(spark, scratch):
     rows = [(1, -128, 70000, 0.1, 1e300, None, None, "a"), (2, 127, None, float("nan"), 1.0, None, None, None), (2, 127, None, float("inf"), 1.0, None, None, None)]
     table = spark.createDataFrame(rows, "id long, small long, wide long, near double, huge double, none long, blank double, text string")
