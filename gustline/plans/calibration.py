@@ -30,10 +30,6 @@ def _group(t: Tables, group_id: int | None) -> int:
     return require_group(t.metering_groups, group_id)
 
 
-def _parallelism(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, 1)
-
-
 def apply_calibration(spark: SparkSession, data_dir: str, group_id: int | None = None,
                       scale: float = DEFAULT_SCALE, bias: float = DEFAULT_BIAS, seed: int = DEFAULT_SEED,
                       iteration: int = DEFAULT_ITERATION) -> DataFrame:
@@ -79,7 +75,7 @@ def calibration_sweep(spark: SparkSession, data_dir: str, group_id: int | None =
     t = Tables(spark, data_dir)
     group_id = _group(t, group_id)
     settled, metrics = _sweep_inputs(t, group_id, seed, iteration, cut)
-    return cal.global_sweep(settled, metrics, group_id, grid, _parallelism(spark))
+    return cal.global_sweep(settled, metrics, group_id, grid)
 
 
 def top_calibrations(spark: SparkSession, data_dir: str, k: int = TOP_K, **kwargs) -> DataFrame:
@@ -129,7 +125,7 @@ def monthly_calibration_sweep(spark: SparkSession, data_dir: str, group_id: int
     t = Tables(spark, data_dir)
     group_id = _group(t, group_id)
     settled, metrics = _sweep_inputs(t, group_id, seed, iteration, cut)
-    return cal.monthly_sweep(settled, metrics, group_id, grid, _parallelism(spark))
+    return cal.monthly_sweep(settled, metrics, group_id, grid)
 
 
 def best_monthly_calibration(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:

@@ -89,7 +89,7 @@ def calibration_forward_test(spark: SparkSession, data_dir: str, seed: int = DEF
     stamp = F.col("forecast_kst_dtm")
     rows = scored_version(Tables(spark, data_dir), seed, iteration, cut).filter("eligible").select(
         "group_id", F.year(stamp).alias("year"), F.month(stamp).alias("month"), "prediction_kwh", "actual", "capacity_kwh")
-    rows = rows.repartition(4 * max(spark.sparkContext.defaultParallelism, 1), *keys)
+    rows = rows.repartition(4 * max(spark.sparkContext.defaultParallelism, 1), *keys)  # work per row counts here, not bytes
     sums = cal.grid_sums(rows, keys, grid)
 
     def score(n, e, earned, most) -> F.Column:

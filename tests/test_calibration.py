@@ -121,3 +121,8 @@ def test_running_sums_equal_every_candidate_tried_by_itself(spark):
         want = {"n": len(a), "sum_e": e.sum(), "earned": (a * np.select([e <= 0.06, e <= 0.08], [4, 3], 0)).sum(), "max_earned": 4 * a.sum(),
                 "hit6": (e <= 0.06).sum(), "hit8": (e <= 0.08).sum(), "sum_bias": ((made - a) / 1000).sum(), "sum_abs": np.abs(made - a).sum()}
         assert {c: r[c] for c in want} == pytest.approx(want, abs=1e-7), (r["scale"], r["bias"])
+
+
+def test_sums_of_candidates_need_no_row_for_each_hour_and_scale(spark):
+    rows = spark.createDataFrame([(1, 500.0, 480.0, 1000.0)], "k int, prediction_kwh double, actual double, capacity_kwh double")
+    assert "Generate" not in cal.grid_sums(rows, ["k"], cal.GLOBAL_GRID)._jdf.queryExecution().executedPlan().toString()
