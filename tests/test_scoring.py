@@ -31,3 +31,10 @@ def test_forecast_versions_average_distinct_values_without_hash_tables(spark, ca
     assert found.count() == 3
     found.explain()
     assert "HashAggregate" not in capsys.readouterr().out
+
+
+def test_tasks_take_a_fixed_number_of_forecasts(spark, monkeypatch):
+    forecasts = spark.createDataFrame([(group, dt.datetime(2024, 1, 1, 1), 42, 300, 1.0) for group in range(100)],
+                                      "group_id long, forecast_kst_dtm timestamp_ntz, seed long, iteration int, prediction_kwh double")
+    monkeypatch.setattr(st, "FORECASTS_OF_TASK", 4)
+    assert st.forecast_versions(forecasts).rdd.getNumPartitions() == 26
