@@ -92,3 +92,14 @@ def test_slots_of_a_month_count_repeats_once_and_are_dealt_by_turbines_and_month
     slots = tm.monthly_slots(scada, turbines, 2)
     assert sorted(map(tuple, slots.collect())) == [(7, 2024, 1, 2, 4), (7, 2024, 2, 0, 1)]
     assert slots.rdd.getNumPartitions() == 3
+
+
+def test_tasks_take_a_fixed_number_of_readings(spark, monkeypatch):
+    scada = spark.createDataFrame([(_ts("2024-01-01 01:00"), 1, f"T{i}", "1.0", 1.0, 1.0) for i in range(100)],
+                                  "kst_dtm timestamp_ntz, plant_id long, turbine_code string, power_kw10m string, ws double, wd double")
+    turbines = spark.createDataFrame([(i, 1, f"T{i}", i, 5.0) for i in range(100)],
+                                     "turbine_id long, plant_id long, turbine_code string, group_id long, rated_kw10m double")
+    monkeypatch.setattr(tm, "READINGS_OF_TASK", 4)
+    hourly = tm.hourly_energy(scada, turbines)
+    assert hourly.rdd.getNumPartitions() == 26
+    assert hourly.count() == 100
